@@ -36,7 +36,7 @@ def _canon(v):
     if isinstance(v, dict):
         return json.dumps({str(k): _canon(x) for k, x in sorted(v.items(), key=lambda kv: str(kv[0]))})
     if hasattr(v, "asDict"):
-        return json.dumps({k: _canon(x) for k, x in v.asDict().items()})
+        return json.dumps({k: _canon(x) for k, x in sorted(v.asDict().items())})
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return json.dumps([_canon(x) for x in seq])
