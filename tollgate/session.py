@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it.  It must be
-    set by whoever owns the session; this library never picks a machine-local
-    folder on its own.
+    set by whoever owns the session on a cluster; only a ``local`` session
+    without one gets a private folder of its machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session: a private folder of this machine is shared by all its tasks.
+        root = tempfile.mkdtemp(prefix="tollgate-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
