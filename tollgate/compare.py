@@ -20,6 +20,8 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return str(int(v))
         return repr(round(v, 9))
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v else None
