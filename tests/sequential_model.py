@@ -143,6 +143,8 @@ def settle_checkouts(confs: pd.DataFrame, payments: pd.DataFrame, subs: pd.DataF
         row = {"seq": r["seq"], "outcome": None, "order_id": order, "payment_id": pay,
                "subscription_id": sid, "order_matches_subscription": None, "new_start_date": None,
                "new_end_date": None, "amount": None}
+        if order is not None and order in subs_of_order:
+            row["order_matches_subscription"] = sid in subs_of_order[order]
         if not sid or not order or not pay or not sig:
             row["outcome"] = "invalid"
         elif sig != _sig(secret, f"{order}|{pay}"):
@@ -151,8 +153,6 @@ def settle_checkouts(confs: pd.DataFrame, payments: pd.DataFrame, subs: pd.DataF
             row["outcome"] = "replay"
         else:
             done.add(pay)
-            if order in subs_of_order:
-                row["order_matches_subscription"] = sid in subs_of_order[order]
             old = sub_by_id.get(int(sid))
             if old is None:
                 row["outcome"] = "paid_no_subscription"

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tollgate.functions import hmac_sha256_hex
-from tollgate.operators.ids import assign_ids, current_max
-from tollgate.schemas import PAYMENT_LINKS_AUDIT, PAYMENT_TRANSACTIONS, PAYMENTS, SUBSCRIPTIONS
+from tollgate.operators.ids import current_max, ids_after
+from tollgate.plans.renewal import DEFAULT_RENEWAL_DAYS, apply_renewals, old_terms, successor_columns
+from tollgate.schemas import PAYMENT_LINKS_AUDIT, PAYMENT_TRANSACTIONS, PAYMENTS
 
 DEFAULT_WEBHOOK_SECRET = "demo-webhook-secret-7f3a"
 
@@ -41,7 +42,8 @@ CANCELLED_EVENT = "payment_link.cancelled"
 EXPIRED_REASON = "Link expiry time reached"
 CANCELLED_REASON = "Link cancelled by merchant or user"
 
-DEFAULT_RENEWAL_DAYS = 30
+# Description of a successor term whose old term had none.
+RENEWAL_DESCRIPTION = "Transaction renewal for subscription #"
 
 
 
@@ -149,33 +151,16 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     accepted = accept_paid_events(matched, txns, prior_accepted)
 
     # Renewals: accepted events whose old term exists.
-    old = subs.select(*[F.col(c).alias(f"o_{c}") for c in SUBSCRIPTIONS.names])
-    acc = accepted.join(old, accepted.subscription_id == F.col("o_id"), "left")
-    today = F.to_date(F.col("received_at"))
-    start = F.coalesce(F.greatest(F.col("o_end_date"), today), today)
-    duration = F.coalesce(F.when(F.col("o_duration_days") != 0, F.col("o_duration_days")), F.lit(renewal_days))
+    acc = accepted.join(old_terms(subs), F.col("subscription_id") == F.col("o_id"), "left")
     amount = (F.col("amount_paise").cast("decimal(20,0)") / F.lit(100)).cast("decimal(14,2)")
     acc = acc.select(
         "seq", "received_at", "link_id", "payment_id", "payment_row_id", "amount_paise",
-        amount.alias("amount"),
-        F.col("o_id").alias("old_subscription_id"),
-        F.col("o_id").isNotNull().alias("__renew"),
-        F.col("o_client_id").alias("client_id"), F.col("o_application_id").alias("application_id"),
-        F.col("o_device_plan_id").alias("device_plan_id"),
-        F.coalesce(F.when(F.col("o_device_count") != 0, F.col("o_device_count")), F.lit(1)).alias("device_count"),
-        F.coalesce(F.when(F.col("o_description") != "", F.col("o_description")),
-                   F.concat(F.lit("Transaction renewal for subscription #"), F.col("o_id").cast("string")))
-        .alias("description"),
-        start.alias("start_date"), F.date_add(start, duration.cast("int")).alias("end_date"),
-        duration.cast("int").alias("duration_days"),
-        F.coalesce(F.col("o_price"), F.lit(0).cast("decimal(12,2)")).alias("price"),
-        F.lit("active").alias("status"),
-        F.coalesce(F.when(F.col("o_created_by") != 0, F.col("o_created_by")), F.lit(1)).cast("long")
-        .alias("created_by"),
+        amount.alias("amount"), F.col("o_id").isNotNull().alias("__renew"),
+        *successor_columns(F.to_date(F.col("received_at")), RENEWAL_DESCRIPTION, renewal_days),
     )
     renew = acc.where(F.col("__renew")).drop("__renew")
     base = sub_id_base if sub_id_base is not None else current_max(subs)
-    renew = _ids_from(renew, base, "new_subscription_id")
+    renew = ids_after(renew, base, "new_subscription_id")
 
     # Per-event outcomes.
     rjoin = renew.select("seq", "old_subscription_id", "new_subscription_id", F.col("start_date").alias("new_start_date"),
@@ -208,7 +193,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
         F.lit("razorpay").alias("payment_method"), F.lit("paid").alias("status"),
         F.lit(None).cast("string").alias("payment_signature"), F.col("received_at").alias("paid_at"),
         F.col("received_at").alias("created_at"))
-    tx = _ids_from(tx, txn_id_base if txn_id_base is not None else current_max(txns), "id")
+    tx = ids_after(tx, txn_id_base if txn_id_base is not None else current_max(txns), "id")
     tx = tx.select("seq", *PAYMENT_TRANSACTIONS.names)
 
     # Audit rows.
@@ -229,7 +214,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     audit = paid_audit.unionByName(close_audit)
     if audit_id_base is None:
         audit_id_base = F.broadcast(audit.sparkSession.range(1).select(F.lit(0).cast("long").alias("base")))
-    audit = _ids_from(audit, audit_id_base, "id").select("seq", *PAYMENT_LINKS_AUDIT.names)
+    audit = ids_after(audit, audit_id_base, "id").select("seq", *PAYMENT_LINKS_AUDIT.names)
 
     return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit)
 
@@ -260,14 +245,6 @@ def link_updates(closing: DataFrame | None, accepted: DataFrame | None) -> DataF
         F.col("last_paid.payment_id").alias("payment_id"), F.col("last_paid.received_at").alias("paid_at"))
 
 
-def _ids_from(df: DataFrame, base: DataFrame, key: str) -> DataFrame:
-    """Fresh ids ``base + rank by seq``; ``base`` is a one-row frame."""
-    from tollgate.operators.ids import dense_rank_by
-
-    ranked = dense_rank_by(df, "seq", "__rank").crossJoin(F.broadcast(base.select("base")))
-    return ranked.withColumn(key, (F.col("base") + F.col("__rank")).cast("long")).drop("base", "__rank")
-
-
 def apply_payment_updates(payments: DataFrame, updates: DataFrame) -> DataFrame:
     """Next payments table: every row whose link id has updates takes the
     last event's status and updated_at, and the last accepted paid event's
@@ -286,24 +263,6 @@ def apply_payment_updates(payments: DataFrame, updates: DataFrame) -> DataFrame:
     return x.select(*[repl.get(c, F.col(c)).alias(c) for c in PAYMENTS.names])
 
 
-def apply_renewals(subs: DataFrame, renewals: DataFrame) -> DataFrame:
-    """Next subscriptions table: renewed terms expire (updated_at = the last
-    renewing event's time) and successors are appended."""
-    last = renewals.groupBy("old_subscription_id").agg(F.max(F.struct("seq", "received_at")).alias("r")) \
-        .select(F.col("old_subscription_id").alias("__old"), F.col("r.received_at").alias("__at"))
-    x = subs.join(last, subs.id == F.col("__old"), "left")
-    hit = F.col("__old").isNotNull()
-    kept = x.select(*[
-        F.when(hit, F.lit("expired")).otherwise(F.col("status")).alias("status") if c == "status"
-        else F.when(hit, F.col("__at")).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
-        else F.col(c) for c in SUBSCRIPTIONS.names])
-    succ = renewals.select(
-        F.col("new_subscription_id").alias("id"), "client_id", "application_id", "device_plan_id", "device_count",
-        "description", "start_date", "end_date", "duration_days", "price", "status", "created_by",
-        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return kept.unionByName(succ)
-
-
 # Jobs over a folder of tables -------------------------------------------------
 
 def _t(spark, root):
