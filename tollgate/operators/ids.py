@@ -1,17 +1,18 @@
 """Repeatable id assignment.
 
 "Latest" means highest id, so new ids must follow arrival order (``seq``) and
-exceed every existing id.  Rows are split into ``buckets`` contiguous seq
-ranges; each bucket is ranked on its own, and bucket offsets come from a
-running sum over the (tiny) bucket-count table.  No single task ever sees all
+exceed every existing id.  Ranks come from :func:`rank_rows`, which numbers
+contiguous ranges of the order key separately, so no single task sees all
 rows, and the result is the same on every recomputation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.operators.ranking import rank_rows
+
 
 def current_max(df: DataFrame, key: str = "id", id_floor: int = 0) -> DataFrame:
     """One row, ``base``: the larger of the table's maximum id and ``id_floor``."""
@@ -20,25 +21,19 @@ def current_max(df: DataFrame, key: str = "id", id_floor: int = 0) -> DataFrame:
 
 def dense_rank_by(df: DataFrame, order_col: str, out: str = "rank", buckets: int = 64) -> DataFrame:
     """Add ``out`` = 1-based position of each row by ``order_col`` (unique, not NULL)."""
-    bounds = df.agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"))
-    b = df.crossJoin(F.broadcast(bounds))
-    width = (F.col("__hi") - F.col("__lo") + F.lit(1)).cast("double")
-    bucket = F.floor((F.col(order_col) - F.col("__lo")).cast("double") * F.lit(buckets) / width).cast("int")
-    b = b.withColumn("__bucket", F.least(bucket, F.lit(buckets - 1))).drop("__lo", "__hi")
-    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(order_col))
-    b = b.withColumn("__within", within)
-    counts = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__off"))
-    b = b.join(F.broadcast(offsets), "__bucket")
-    return b.withColumn(out, (F.col("__off") + F.col("__within")).cast("long")).drop("__bucket", "__within", "__off")
+    return rank_rows(df, [F.col(order_col).asc()], F.col(order_col), out, buckets=buckets)
 
 
 def assign_ids(rows: DataFrame, existing: DataFrame, order_col: str = "seq", key: str = "id",
-               existing_key: str = "id", id_floor: int = 0, buckets: int = 64) -> DataFrame:
-    """Give each row ``key`` = max(existing ids, id_floor) + rank by ``order_col``."""
+               existing_key: str = "id", id_floor: int = 0, buckets: int = 64,
+               order: list[Column] | None = None) -> DataFrame:
+    """Give each row ``key`` = max(existing ids, id_floor) + rank by
+    ``order_col`` (or by ``order``, whose leading key is ``order_col``)."""
     base = current_max(existing, existing_key, id_floor)
-    ranked = dense_rank_by(rows, order_col, "__rank", buckets)
+    if order is None:
+        ranked = dense_rank_by(rows, order_col, "__rank", buckets)
+    else:
+        ranked = rank_rows(rows, order, F.col(order_col), "__rank", buckets=buckets)
     ranked = ranked.crossJoin(F.broadcast(base))
     return ranked.withColumn(key, (F.col("base") + F.col("__rank")).cast("long")).drop("base", "__rank")
 
