@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -134,6 +135,12 @@ class Settlement:
     payment_updates: DataFrame   # per link: last status event and last accepted paid event
     transactions: DataFrame      # new transaction rows (with seq)
     audit: DataFrame             # new audit rows (with seq)
+    cached: list                 # intermediate frames kept for the outputs
+
+    def release(self) -> None:
+        """Drop the kept intermediates once all outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFrame,
@@ -145,9 +152,10 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     ``prior_accepted`` (payment_id) and the ``*_id_base`` one-row frames
     (column ``base``) let a stream continue from earlier batches.
     """
-    routed = route_webhooks(verify_webhooks(events, secret))
+    # Every output reads these; keep them instead of recomputing the plan per output.
+    routed = route_webhooks(verify_webhooks(events, secret)).persist(StorageLevel.MEMORY_AND_DISK)
     valid = routed.where(F.col("verdict") == "valid")
-    matched = match_paid_events(valid, payments, subs)
+    matched = match_paid_events(valid, payments, subs).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = accept_paid_events(matched, txns, prior_accepted)
 
     # Renewals: accepted events whose old term exists.
@@ -160,7 +168,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     )
     renew = acc.where(F.col("__renew")).drop("__renew")
     base = sub_id_base if sub_id_base is not None else current_max(subs)
-    renew = ids_after(renew, base, "new_subscription_id")
+    renew = ids_after(renew, base, "new_subscription_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     # Per-event outcomes.
     rjoin = renew.select("seq", "old_subscription_id", "new_subscription_id", F.col("start_date").alias("new_start_date"),
@@ -216,7 +224,8 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
         audit_id_base = F.broadcast(audit.sparkSession.range(1).select(F.lit(0).cast("long").alias("base")))
     audit = ids_after(audit, audit_id_base, "id").select("seq", *PAYMENT_LINKS_AUDIT.names)
 
-    return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit)
+    return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit,
+                      [routed, matched, renew])
 
 
 def closing_events(valid: DataFrame) -> DataFrame:
@@ -350,5 +359,6 @@ def settle_webhooks_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET
     write_table(apply_renewals(t.subscriptions, s.renewals), f"{out}/subscriptions")
     write_table(s.transactions.drop("seq"), f"{out}/payment_transactions")
     write_table(s.audit.drop("seq"), f"{out}/payment_links_audit")
+    s.release()
     return outcomes.select("seq", "verdict", "route", "link_id", "payment_id", "outcome", "payment_row_id",
                            "old_subscription_id", "new_subscription_id", "new_start_date", "new_end_date", "amount")
