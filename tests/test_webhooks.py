@@ -45,10 +45,14 @@ def test_settle_matches_sequential_model(spark, name):
     want = model_settle(_pdf(t.webhook_events), _pdf(t.payments), _pdf(t.subscriptions),
                         _pdf(t.payment_transactions), SECRET)
     s = W.settle(t.webhook_events, t.payments, t.subscriptions, t.payment_transactions, SECRET)
-    cols = list(want.columns)
-    got = s.outcomes.select(*cols)
+    cols = [c for c in want.columns if c != "new_subscription_id"]
+    got = s.outcomes.select(*cols, "new_subscription_id")
     problem = diff(cols, want.to_dict("records"), cols, [r.asDict() for r in got.collect()])
     assert problem is None, problem
+    # Fresh ids: above every existing id, unique and rising with seq.
+    ids = [r.new_subscription_id for r in got.where(F.col("new_subscription_id").isNotNull()).orderBy("seq").collect()]
+    top = t.subscriptions.agg(F.max("id")).first()[0]
+    assert all(i > top for i in ids) and ids == sorted(ids) and len(set(ids)) == len(ids)
 
 
 def test_replayed_feed_changes_nothing(spark, sf001):

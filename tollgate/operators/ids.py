@@ -44,3 +44,14 @@ def ids_after(rows: DataFrame, base: DataFrame, key: str, order_col: str = "seq"
     one-row frame with column ``base`` (e.g. from :func:`current_max`)."""
     ranked = dense_rank_by(rows, order_col, "__rank", buckets).crossJoin(F.broadcast(base.select("base")))
     return ranked.withColumn(key, (F.col("base") + F.col("__rank")).cast("long")).drop("base", "__rank")
+
+
+def ids_by_order(rows: DataFrame, base: DataFrame, key: str, order_col: str = "seq") -> DataFrame:
+    """Give each row ``key`` = ``base`` + ``order_col``.
+
+    For ids that must only be fresh (above ``base``), unique and rising with
+    a unique, positive arrival number: a plain projection, with no ranking
+    pass, so it costs nothing at any scale.  Ids are not dense.
+    """
+    b = F.broadcast(base.select("base"))
+    return rows.crossJoin(b).withColumn(key, (F.col("base") + F.col(order_col)).cast("long")).drop("base")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tollgate.functions import hmac_sha256_hex
-from tollgate.operators.ids import current_max, ids_after
+from tollgate.operators.ids import current_max, ids_by_order
 from tollgate.plans.renewal import DEFAULT_RENEWAL_DAYS, apply_renewals, old_terms, successor_columns
 from tollgate.schemas import PAYMENT_LINKS_AUDIT, PAYMENT_TRANSACTIONS, PAYMENTS
 
@@ -168,7 +168,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     )
     renew = acc.where(F.col("__renew")).drop("__renew")
     base = sub_id_base if sub_id_base is not None else current_max(subs)
-    renew = ids_after(renew, base, "new_subscription_id").persist(StorageLevel.MEMORY_AND_DISK)
+    renew = ids_by_order(renew, base, "new_subscription_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     # Per-event outcomes.
     rjoin = renew.select("seq", "old_subscription_id", "new_subscription_id", F.col("start_date").alias("new_start_date"),
@@ -201,7 +201,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
         F.lit("razorpay").alias("payment_method"), F.lit("paid").alias("status"),
         F.lit(None).cast("string").alias("payment_signature"), F.col("received_at").alias("paid_at"),
         F.col("received_at").alias("created_at"))
-    tx = ids_after(tx, txn_id_base if txn_id_base is not None else current_max(txns), "id")
+    tx = ids_by_order(tx, txn_id_base if txn_id_base is not None else current_max(txns), "id")
     tx = tx.select("seq", *PAYMENT_TRANSACTIONS.names)
 
     # Audit rows.
@@ -222,7 +222,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     audit = paid_audit.unionByName(close_audit)
     if audit_id_base is None:
         audit_id_base = F.broadcast(audit.sparkSession.range(1).select(F.lit(0).cast("long").alias("base")))
-    audit = ids_after(audit, audit_id_base, "id").select("seq", *PAYMENT_LINKS_AUDIT.names)
+    audit = ids_by_order(audit, audit_id_base, "id").select("seq", *PAYMENT_LINKS_AUDIT.names)
 
     return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit,
                       [routed, matched, renew])
