@@ -84,7 +84,7 @@ def page_rows(df: DataFrame, start: int, end: int, order: Sequence) -> DataFrame
         raise ValueError("page bounds must satisfy 1 <= start <= end")
     total = df.agg(F.count(F.lit(1)).alias("total_count"))
     page = df.orderBy(*order).offset(start - 1).limit(end - start + 1)
-    page = page.withColumn("position", F.lit(start - 1) + F.row_number().over(Window.orderBy(*order)))
+    page = page.withColumn("position", (F.lit(start - 1) + F.row_number().over(Window.orderBy(*order))).cast("long"))
     page = page.crossJoin(F.broadcast(total))
     last = F.max("position").over(Window.partitionBy(F.lit(1)))
     return page.withColumn("is_last", F.col("position") == last)
