@@ -95,10 +95,9 @@ def route_webhooks(verified: DataFrame) -> DataFrame:
 
 def first_payment_per_link(payments: DataFrame) -> DataFrame:
     """Per link (or order) id: the lowest payment row and its subscription."""
-    m = (payments.where(F.col("razorpay_payment_link_id").isNotNull())
-         .groupBy("razorpay_payment_link_id").agg(F.min(F.struct("id", "subscription_id")).alias("m")))
-    return m.select(F.col("razorpay_payment_link_id").alias("link_id"), F.col("m.id").alias("payment_row_id"),
-                    F.col("m.subscription_id").alias("__link_sub"))
+    return (payments.where(F.col("razorpay_payment_link_id").isNotNull())
+            .groupBy(F.col("razorpay_payment_link_id").alias("link_id"))
+            .agg(F.min("id").alias("payment_row_id"), F.min_by("subscription_id", "id").alias("__link_sub")))
 
 
 def match_paid_events(routed: DataFrame, payments: DataFrame, subs: DataFrame) -> DataFrame:
@@ -245,13 +244,17 @@ def link_updates(closing: DataFrame | None, accepted: DataFrame | None) -> DataF
     if accepted is not None:
         parts.append(accepted.select("link_id", "seq", "received_at", F.lit("paid").alias("status"), "payment_id"))
     ev = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    u = ev.groupBy("link_id").agg(
-        F.max(F.struct("seq", "status", "received_at")).alias("last"),
-        F.max(F.when(F.col("status") == "paid", F.struct("seq", "payment_id", "received_at"))).alias("last_paid"))
-    return u.select(
-        "link_id", F.col("last.seq").alias("seq"), F.col("last.status").alias("status"),
-        F.col("last.received_at").alias("updated_at"), F.col("last_paid.seq").alias("paid_seq"),
-        F.col("last_paid.payment_id").alias("payment_id"), F.col("last_paid.received_at").alias("paid_at"))
+    # Status as a small code keeps every aggregate buffer fixed-width (hash aggregation).
+    code = F.when(F.col("status") == "paid", 1).when(F.col("status") == "expired", 2).otherwise(3)
+    is_paid = F.col("status") == "paid"
+    u = ev.withColumn("__code", code).groupBy("link_id").agg(
+        F.max("seq").alias("seq"), F.max_by("__code", "seq").alias("__code"),
+        F.max_by("received_at", "seq").alias("updated_at"),
+        F.max(F.when(is_paid, F.col("seq"))).alias("paid_seq"),
+        F.max_by(F.when(is_paid, F.col("payment_id")), F.when(is_paid, F.col("seq"))).alias("payment_id"),
+        F.max_by(F.when(is_paid, F.col("received_at")), F.when(is_paid, F.col("seq"))).alias("paid_at"))
+    status = F.when(F.col("__code") == 1, "paid").when(F.col("__code") == 2, "expired").otherwise("failed")
+    return u.select("link_id", "seq", status.alias("status"), "updated_at", "paid_seq", "payment_id", "paid_at")
 
 
 def apply_payment_updates(payments: DataFrame, updates: DataFrame) -> DataFrame:
