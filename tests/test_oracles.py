@@ -5,7 +5,7 @@ import pytest
 
 from conftest import sf_dir
 from helpers import assert_matches_sql
-from tollgate.plans import billing, checkout, entitlement, maintenance, views
+from tollgate.plans import billing, checkout, entitlement, maintenance, reports, views
 
 CASES = [
     (entitlement, "device_entitlement"),
@@ -45,6 +45,8 @@ CASES = [
     (maintenance, "delete_where"),
     (maintenance, "archive_rows"),
     (maintenance, "export_json"),
+    (reports, "revenue_by_month"),
+    (reports, "fleet_access_summary"),
 ]
 
 
