@@ -19,13 +19,13 @@ def current_max(df: DataFrame, key: str = "id", id_floor: int = 0) -> DataFrame:
     return df.agg(F.greatest(F.coalesce(F.max(key), F.lit(0)), F.lit(id_floor)).cast("long").alias("base"))
 
 
-def dense_rank_by(df: DataFrame, order_col: str, out: str = "rank", buckets: int = 64) -> DataFrame:
+def dense_rank_by(df: DataFrame, order_col: str, out: str = "rank", buckets: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row by ``order_col`` (unique, not NULL)."""
     return rank_rows(df, [F.col(order_col).asc()], F.col(order_col), out, buckets=buckets)
 
 
 def assign_ids(rows: DataFrame, existing: DataFrame, order_col: str = "seq", key: str = "id",
-               existing_key: str = "id", id_floor: int = 0, buckets: int = 64,
+               existing_key: str = "id", id_floor: int = 0, buckets: int | None = None,
                order: list[Column] | None = None) -> DataFrame:
     """Give each row ``key`` = max(existing ids, id_floor) + rank by
     ``order_col`` (or by ``order``, whose leading key is ``order_col``)."""
@@ -39,7 +39,7 @@ def assign_ids(rows: DataFrame, existing: DataFrame, order_col: str = "seq", key
 
 
 
-def ids_after(rows: DataFrame, base: DataFrame, key: str, order_col: str = "seq", buckets: int = 64) -> DataFrame:
+def ids_after(rows: DataFrame, base: DataFrame, key: str, order_col: str = "seq", buckets: int | None = None) -> DataFrame:
     """Give each row ``key`` = ``base`` + rank by ``order_col``; ``base`` is a
     one-row frame with column ``base`` (e.g. from :func:`current_max`)."""
     ranked = dense_rank_by(rows, order_col, "__rank", buckets).crossJoin(F.broadcast(base.select("base")))
