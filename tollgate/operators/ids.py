@@ -39,13 +39,6 @@ def assign_ids(rows: DataFrame, existing: DataFrame, order_col: str = "seq", key
 
 
 
-def ids_after(rows: DataFrame, base: DataFrame, key: str, order_col: str = "seq", buckets: int | None = None) -> DataFrame:
-    """Give each row ``key`` = ``base`` + rank by ``order_col``; ``base`` is a
-    one-row frame with column ``base`` (e.g. from :func:`current_max`)."""
-    ranked = dense_rank_by(rows, order_col, "__rank", buckets).crossJoin(F.broadcast(base.select("base")))
-    return ranked.withColumn(key, (F.col("base") + F.col("__rank")).cast("long")).drop("base", "__rank")
-
-
 def ids_by_order(rows: DataFrame, base: DataFrame, key: str, order_col: str = "seq") -> DataFrame:
     """Give each row ``key`` = ``base`` + ``order_col``.
 

@@ -151,46 +151,57 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     ``prior_accepted`` (payment_id) and the ``*_id_base`` one-row frames
     (column ``base``) let a stream continue from earlier batches.
     """
-    # Every output reads these; keep them instead of recomputing the plan per output.
-    routed = route_webhooks(verify_webhooks(events, secret)).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = routed.where(F.col("verdict") == "valid")
-    matched = match_paid_events(valid, payments, subs).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = accept_paid_events(matched, txns, prior_accepted)
-
-    # Renewals: accepted events whose old term exists.
-    acc = accepted.join(old_terms(subs), F.col("subscription_id") == F.col("o_id"), "left")
+    # One wide row per event, built by a chain of key joins; every output is a
+    # filter or projection of it, so it is computed once and kept.
+    routed = route_webhooks(verify_webhooks(events, secret))
+    valid = F.col("verdict") == "valid"
+    is_paid = valid & (F.col("route") == "paid")
+    links = first_payment_per_link(payments)
+    e = routed.join(links, "link_id", "left")
+    e = e.join(subs.select(F.col("id").alias("__sid"), F.lit(True).alias("__sub_found")),
+               F.col("__link_sub") == F.col("__sid"), "left")
+    done = txns.select(F.col("transaction_id").alias("payment_id")).where(F.col("payment_id").isNotNull())
+    if prior_accepted is not None:
+        done = done.unionByName(prior_accepted.select("payment_id"))
+    e = e.join(done.distinct().withColumn("__done", F.lit(True)), "payment_id", "left")
+    e = e.withColumn("__cand", is_paid & F.col("payment_row_id").isNotNull() & F.col("__done").isNull())
+    # Lowest seq per payment id, joined back on the unique seq (no hot key).
+    first = e.where(F.col("__cand")).groupBy("payment_id").agg(F.min("seq").alias("seq")) \
+        .select("seq", F.lit(True).alias("__first"))
+    e = e.join(first, "seq", "left").withColumn("__accepted", F.coalesce(F.col("__first"), F.lit(False)))
+    e = e.join(old_terms(subs), F.when(F.col("__accepted"), F.col("__link_sub")) == F.col("o_id"), "left")
     amount = (F.col("amount_paise").cast("decimal(20,0)") / F.lit(100)).cast("decimal(14,2)")
-    acc = acc.select(
-        "seq", "received_at", "link_id", "payment_id", "payment_row_id", "amount_paise",
+    e = e.select(
+        "seq", "received_at", "verdict", "route", "link_id", "payment_id", "payment_row_id", "amount_paise",
+        F.col("__link_sub").alias("subscription_id"), "__sub_found", "__accepted",
         amount.alias("amount"), F.col("o_id").isNotNull().alias("__renew"),
         *successor_columns(F.to_date(F.col("received_at")), RENEWAL_DESCRIPTION, renewal_days),
     )
-    renew = acc.where(F.col("__renew")).drop("__renew")
     base = sub_id_base if sub_id_base is not None else current_max(subs)
-    renew = ids_by_order(renew, base, "new_subscription_id").persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Per-event outcomes.
-    rjoin = renew.select("seq", "old_subscription_id", "new_subscription_id", F.col("start_date").alias("new_start_date"),
-                         F.col("end_date").alias("new_end_date"), F.col("amount").alias("__amount"))
-    acc_seq = accepted.select("seq", F.lit(True).alias("__accepted"))
-    m = matched.select("seq", "payment_row_id", F.col("match").alias("__match"))
-    o = (routed.join(m, "seq", "left").join(acc_seq, "seq", "left").join(rjoin, "seq", "left"))
-    outcome = (F.when(F.col("verdict") != "valid", F.lit("rejected"))
+    e = e.crossJoin(F.broadcast(base.select(F.col("base").alias("__base"))))
+    e = e.withColumn("new_subscription_id", F.when(F.col("__renew"), F.col("__base") + F.col("seq")).cast("long"))
+    e = e.drop("__base").persist(StorageLevel.MEMORY_AND_DISK)
+
+    accepted = e.where(F.col("__accepted"))
+    renew = e.where(F.col("__renew")).drop("__renew", "__accepted", "__sub_found", "verdict", "route")
+    outcome = (F.when(~valid, F.lit("rejected"))
                .when(F.col("route").isin("broken", "ignored", "expired", "cancelled"), F.col("route"))
-               .when(F.col("__match") == "unknown_link", F.lit("unknown_link"))
-               .when(F.col("__accepted").isNull(), F.lit("replay"))
-               .when(F.col("new_subscription_id").isNull(), F.lit("paid_no_subscription"))
+               .when(F.col("payment_row_id").isNull(), F.lit("unknown_link"))
+               .when(~F.col("__accepted"), F.lit("replay"))
+               .when(~F.col("__renew"), F.lit("paid_no_subscription"))
                .otherwise(F.lit("renewed")))
-    valid_col = F.col("verdict") == "valid"
-    outcomes = o.select(
-        "seq", "received_at", "verdict", F.when(valid_col, F.col("route")).alias("route"),
-        F.when(valid_col, F.col("link_id")).alias("link_id"),
-        F.when(valid_col, F.col("payment_id")).alias("payment_id"),
-        outcome.alias("outcome"), "payment_row_id", "old_subscription_id", "new_subscription_id",
-        "new_start_date", "new_end_date", F.col("__amount").alias("amount"))
+    outcomes = e.select(
+        "seq", "received_at", "verdict", F.when(valid, F.col("route")).alias("route"),
+        F.when(valid, F.col("link_id")).alias("link_id"), F.when(valid, F.col("payment_id")).alias("payment_id"),
+        outcome.alias("outcome"), F.when(is_paid, F.col("payment_row_id")).alias("payment_row_id"),
+        "old_subscription_id", "new_subscription_id",
+        F.when(F.col("__renew"), F.col("start_date")).alias("new_start_date"),
+        F.when(F.col("__renew"), F.col("end_date")).alias("new_end_date"),
+        F.when(F.col("__renew"), F.col("amount")).alias("amount"))
+    valid_events = e.where(valid)
 
     # Payment attempts: last closing or accepted paid event per link.
-    updates = link_updates(closing_events(valid), accepted)
+    updates = link_updates(closing_events(valid_events), accepted)
 
     # Transactions.
     tx = renew.select(
@@ -212,7 +223,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
             F.date_format("end_date", "yyyy-MM-dd").alias("new_end_date"), F.lit("active").alias("new_status"),
             F.col("duration_days"))).alias("details"),
         F.col("received_at").alias("created_at"))
-    close_audit = valid.where(F.col("route").isin("expired", "cancelled")).select(
+    close_audit = valid_events.where(F.col("route").isin("expired", "cancelled")).select(
         "seq", F.lit(None).cast("long").alias("subscription_id"), F.col("link_id").alias("razorpay_link_id"),
         F.when(F.col("route") == "expired", F.lit("expired")).otherwise(F.lit("failed")).alias("action"),
         F.to_json(F.struct(F.when(F.col("route") == "expired", F.lit(EXPIRED_REASON))
@@ -223,8 +234,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
         audit_id_base = F.broadcast(audit.sparkSession.range(1).select(F.lit(0).cast("long").alias("base")))
     audit = ids_by_order(audit, audit_id_base, "id").select("seq", *PAYMENT_LINKS_AUDIT.names)
 
-    return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit,
-                      [routed, matched, renew])
+    return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit, [e])
 
 
 def closing_events(valid: DataFrame) -> DataFrame:

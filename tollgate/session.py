@@ -56,15 +56,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder (reliable, survives executor
-    loss) so later stages read it instead of recomputing the plan."""
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    jdir = sc._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
