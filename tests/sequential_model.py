@@ -1,5 +1,5 @@
-"""A row-by-row model of webhook and checkout settlement, written the way the
-original service applies events: one at a time, in seq order, against
+"""A row-by-row model of webhook and checkout settlement, written the way an
+online service applies events: one at a time, in seq order, against
 in-memory tables.  Tests compare the set-based Spark jobs with it."""
 
 from __future__ import annotations
