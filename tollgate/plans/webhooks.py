@@ -8,14 +8,15 @@ Steps, each a whole-table operator:
 * :func:`match_paid_events` - paid event -> payment attempt -> subscription;
 * :func:`accept_paid_events` - drop replays: a payment id settles once, at its
   lowest seq, unless it is already a transaction;
-* :func:`settle` - renew terms, record transactions, mark and close payment
-  attempts and write audit rows.
+* :func:`settle` - all of the above as one chain of key joins producing one
+  wide row per event, from which every output (outcomes, renewals, payment
+  updates, transactions, audit rows) is a filter or projection.
 
 Replays are removed with one aggregate (lowest seq per payment id) joined
 back on ``seq``, which is unique, so a payment id delivered very many times
-never lands in one task.  The per-link latest event is a ``max`` of a struct
-keyed by ``seq``.  Nothing is recursive: every renewal starts from the old
-term as stored, so two payments for one term give overlapping successors.
+never lands in one task.  The per-link latest event is a ``max_by`` keyed by
+``seq``.  Nothing is recursive: every renewal starts from the old term as
+stored, so two payments for one term give overlapping successors.
 """
 
 from __future__ import annotations
