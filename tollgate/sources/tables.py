@@ -14,7 +14,12 @@ FEEDS = ("webhook_events", "checkout_confirmations", "access_requests")
 
 
 def table_path(root: str, name: str) -> str:
+    """``<root>/<name>.parquet`` (a file or dataset folder), else the folder
+    ``<root>/<name>`` (how an appended feed is laid out)."""
     path = os.path.join(root, f"{name}.parquet")
+    folder = os.path.join(root, name)
+    if not os.path.exists(path) and os.path.isdir(folder):
+        return folder
     return path
 
 
