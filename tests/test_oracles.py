@@ -47,6 +47,8 @@ CASES = [
     (maintenance, "export_json"),
     (reports, "revenue_by_month"),
     (reports, "fleet_access_summary"),
+    (reports, "payment_funnel"),
+    (reports, "licence_usage"),
 ]
 
 

@@ -1,5 +1,5 @@
-"""Reports over the settled data: monthly revenue per client and the access
-state of each client's fleet."""
+"""Reports over the settled data: monthly revenue per client, the access
+state of each client's fleet, the daily payment funnel and licence usage."""
 
 from __future__ import annotations
 
@@ -45,6 +45,61 @@ def fleet_access_summary(devices, assignments, plans, subs, as_of=DEFAULT_AS_OF,
     )
 
 
+def payment_funnel(payments: DataFrame) -> DataFrame:
+    """Per day of ``created_at``: attempts created that day and how many are
+    now paid, expired, failed or still open, with the paid amount."""
+    p = payments.where(F.col("created_at").isNotNull()).select(
+        F.to_date("created_at").alias("day"), "status", "amount")
+    return p.groupBy("day").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("status") == "paid", 1)).alias("paid"),
+        F.count(F.when(F.col("status") == "expired", 1)).alias("expired"),
+        F.count(F.when(F.col("status") == "failed", 1)).alias("failed"),
+        F.count(F.when(F.col("status") == "created", 1)).alias("open"),
+        F.sum(F.when(F.col("status") == "paid", F.col("amount"))).cast("decimal(18,2)").alias("paid_amount"))
+
+
+def licence_usage(assignments: DataFrame, subs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per client: devices with an active assignment there, devices licensed
+    by its in-date active terms (device count, 1 when missing or zero), and
+    whether more devices run than are licensed."""
+    today = F.to_date(as_of_lit(as_of))
+    running = (assignments.where(F.col("is_active") & F.col("client_id").isNotNull() & F.col("device_id").isNotNull())
+               .groupBy("client_id").agg(F.countDistinct("device_id").alias("active_devices")))
+    licensed = (subs.where((F.col("status") == "active") & (F.col("end_date") >= today) & F.col("client_id").isNotNull())
+                .groupBy("client_id").agg(
+                    F.sum(F.coalesce(F.when(F.col("device_count") != 0, F.col("device_count")), F.lit(1)))
+                    .cast("long").alias("licensed_devices")))
+    x = running.join(licensed, "client_id", "full")
+    active = F.coalesce(F.col("active_devices"), F.lit(0)).cast("long")
+    lic = F.coalesce(F.col("licensed_devices"), F.lit(0)).cast("long")
+    return x.select("client_id", active.alias("active_devices"), lic.alias("licensed_devices"),
+                    (active > lic).alias("over_limit"))
+
+
+PAYMENT_FUNNEL_SQL = """
+SELECT CAST(created_at AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'paid') AS paid, count(*) FILTER (WHERE status = 'expired') AS expired,
+       count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'created') AS open,
+       CAST(sum(amount) FILTER (WHERE status = 'paid') AS DECIMAL(18,2)) AS paid_amount
+FROM payments WHERE created_at IS NOT NULL GROUP BY CAST(created_at AS DATE)
+"""
+
+LICENCE_USAGE_SQL = """
+WITH r AS (
+  SELECT client_id, count(DISTINCT device_id) AS active_devices FROM device_assignment
+  WHERE is_active AND client_id IS NOT NULL AND device_id IS NOT NULL GROUP BY client_id
+), l AS (
+  SELECT client_id, CAST(sum(coalesce(nullif(device_count, 0), 1)) AS BIGINT) AS licensed_devices
+  FROM subscriptions WHERE status = 'active' AND end_date >= DATE '2026-06-15' AND client_id IS NOT NULL
+  GROUP BY client_id
+)
+SELECT coalesce(r.client_id, l.client_id) AS client_id, CAST(coalesce(active_devices, 0) AS BIGINT) AS active_devices,
+       coalesce(licensed_devices, 0) AS licensed_devices,
+       coalesce(active_devices, 0) > coalesce(licensed_devices, 0) AS over_limit
+FROM r FULL JOIN l ON r.client_id = l.client_id
+"""
+
 REVENUE_BY_MONTH_SQL = """
 SELECT t.client_id, c.company_name, CAST(date_trunc('month', t.paid_at) AS DATE) AS month,
        count(*) AS transactions, CAST(sum(t.amount) AS DECIMAL(18,2)) AS amount
@@ -86,3 +141,16 @@ def fleet_access_summary_job(spark, root, as_of=DEFAULT_AS_OF):
 
     t = Tables(spark, root)
     return fleet_access_summary(t.devices_table, t.device_assignment, t.device_plan_devices, t.subscriptions, as_of)
+
+
+def payment_funnel_job(spark, root):
+    from tollgate.sources import Tables
+
+    return payment_funnel(Tables(spark, root).payments)
+
+
+def licence_usage_job(spark, root, as_of=DEFAULT_AS_OF):
+    from tollgate.sources import Tables
+
+    t = Tables(spark, root)
+    return licence_usage(t.device_assignment, t.subscriptions, as_of)
