@@ -176,7 +176,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
         "seq", "received_at", "verdict", "route", "link_id", "payment_id", "payment_row_id", "amount_paise",
         F.col("__link_sub").alias("subscription_id"), "__sub_found", "__accepted",
         amount.alias("amount"), F.col("o_id").isNotNull().alias("__renew"),
-        *successor_columns(F.to_date(F.col("received_at")), RENEWAL_DESCRIPTION, renewal_days),
+        *successor_columns("to_date(received_at)", RENEWAL_DESCRIPTION, renewal_days),
     )
     base = sub_id_base if sub_id_base is not None else current_max(subs)
     e = e.crossJoin(F.broadcast(base.select(F.col("base").alias("__base"))))
