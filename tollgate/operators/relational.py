@@ -62,15 +62,15 @@ def first_row(df: DataFrame, cond, order: Sequence) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def last_row(df: DataFrame, cond, order: Sequence, last_key_desc: Column) -> DataFrame:
+def last_row(df: DataFrame, cond, order: Sequence, last_key_desc: Column, tiebreak: Sequence = ()) -> DataFrame:
     """Like :func:`first_row`, with only the final key reversed.
 
-    ``order`` holds the leading keys and ``last_key_desc`` the reversed final
-    key; further tie-breakers may follow it inside ``order``'s caller.
+    ``order`` holds the leading keys, ``last_key_desc`` the reversed final key
+    and ``tiebreak`` the keys that make the pick unique.
     """
     if cond is not None:
         df = df.where(F.coalesce(F.expr(cond) if isinstance(cond, str) else cond, F.lit(False)))
-    return df.orderBy(*order, last_key_desc).limit(1)
+    return df.orderBy(*order, last_key_desc, *tiebreak).limit(1)
 
 
 def page_rows(df: DataFrame, start: int, end: int, order: Sequence) -> DataFrame:

@@ -75,7 +75,7 @@ def last_row_job(spark: SparkSession, root: str) -> DataFrame:
     """Same order with only the final key reversed (NULL first)."""
     p = _t(spark, root).payments.select("id", "client_id", "paid_at", "status")
     out = rel.last_row(p, F.col("status") == "paid", [F.col("client_id").asc_nulls_last()],
-                       F.col("paid_at").desc_nulls_first())
+                       F.col("paid_at").desc_nulls_first(), [F.col("id").asc()])
     return out.select("id", "client_id", "paid_at")
 
 
