@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -43,16 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A single-machine session: a private folder of this machine is shared by all its tasks.
-        root = tempfile.mkdtemp(prefix="tollgate-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tollgate-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
