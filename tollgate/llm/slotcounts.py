@@ -1,0 +1,75 @@
+"""Counts over a whole corpus in a fixed number of hash slots.
+
+A slot's count is that of all hashes that fall into it, so tables stay small
+enough to broadcast at any corpus size while they cover every document.  Each
+task counts its own texts; the tables are then added up in groups of bounded
+size, layer by layer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tollgate.llm.work import stored
+
+BLOCK_BITS = 16
+GROUP = 64
+COUNTS = "name int, block int, part int, slots binary, counts binary"
+
+
+def slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+class SlotCounts:
+    """Tables of ``2 ** bits`` counts, one per entry of ``bits``."""
+
+    def __init__(self, bits: list[int]):
+        self.tables = [np.zeros(1 << b, np.float64) for b in bits]
+
+    def add(self, table: int, at: np.ndarray) -> None:
+        self.tables[table] += np.bincount(at, minlength=len(self.tables[table]))
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """The filled slots, for a DataFrame of ``COUNTS``."""
+        part, size = TaskContext.get().partitionId(), 1 << BLOCK_BITS
+        for name, table in enumerate(self.tables):
+            for block in range(-(-len(table) // size)):
+                counts = table[block * size : (block + 1) * size]
+                filled = np.flatnonzero(counts)
+                if len(filled):
+                    yield pa.RecordBatch.from_pydict({
+                        "name": pa.array([name], pa.int32()), "block": pa.array([block], pa.int32()), "part": pa.array([part], pa.int32()),
+                        "slots": [filled.astype(np.uint16).tobytes()], "counts": [counts[filled].astype(np.float32).tobytes()],
+                    })
+
+
+def _add_up(group: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros(1 << BLOCK_BITS)
+    for at, counts in zip(group["slots"], group["counts"], strict=True):
+        total[np.frombuffer(at, np.uint16)] += np.frombuffer(counts, np.float32)
+    filled = np.flatnonzero(total)
+    out = group[["name", "block", "part"]].iloc[:1]
+    return out.assign(slots=filled.astype(np.uint16).tobytes(), counts=total[filled].astype(np.float32).tobytes())
+
+
+def collect_counts(partial: DataFrame, bits: list[int]) -> list[np.ndarray]:
+    """Add up the tables of all tasks and return them."""
+    layer = stored(partial, "slot-counts")
+    parts = (layer.agg(F.max("part")).first()[0] or 0) + 1
+    while parts > 1:
+        parts = -(-parts // GROUP)
+        layer = layer.withColumn("part", F.floor(F.col("part") / GROUP).cast("int"))
+        layer = stored(layer.groupBy("name", "block", "part").applyInPandas(_add_up, COUNTS), "slot-counts")
+    tables = [np.zeros(1 << b, np.float32) for b in bits]
+    for row in layer.toLocalIterator():
+        at = np.frombuffer(bytes(row["slots"]), np.uint16).astype(np.int64) + (row["block"] << BLOCK_BITS)
+        tables[row["name"]][at] = np.frombuffer(bytes(row["counts"]), np.float32)
+    return tables
