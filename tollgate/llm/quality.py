@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tollgate.llm.wordhash import NOT_SPACE, Hashes, mix, slices, spans
 from tollgate.llm.work import share
@@ -120,4 +121,4 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             scores = 1 / (1 + np.exp(-np.clip(np.array(found, np.float64) + weight[-1], -35, 35)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "score"])
 
-    return docs.mapInArrow(score, docs.schema.add("score", "double"))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
