@@ -12,11 +12,12 @@ An exact set join with prefix filtering:
 * What remains is verified on whole sets, once per pair.
 
 The result is the groups of linked documents, so links within a group that is
-already known need no check.  Documents with equal sets are one node.  At each
-shared shingle, nodes first meet a single leader and the likeliest links are
-verified, round after round with other leaders, until no more are found.  Then
-all pairs of different groups that still meet are verified.  A group of n near
-copies thus takes about n comparisons a round instead of n * n.
+already known need no check.  Documents with equal sets are one node.  While many
+pairs of different groups meet, as in a large group of near copies, the nodes at
+a shared shingle meet only a single leader, each node's likeliest link is
+verified, and linked nodes form groups; the next round takes other leaders.
+Finally all pairs of different groups that still meet are verified.  A group of
+n near copies thus takes about n comparisons a round instead of n * n.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from tollgate.llm.work import small, stored
 
 SLOT_BITS = 22
 SKETCH = 4  # 64-bit words
+#: Groups are narrowed down while that halves the pairs that meet across them, until those are at most so many per meeting node.
+COMPARISONS = 16
 
 
 def _rarity(docs: DataFrame, length: int) -> np.ndarray:
@@ -151,44 +154,45 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     places = distinct.select("node", "n", "sketch", F.posexplode("prefix").alias("place", "token"))
     meetings = stored(places.join(small(shared), "token"), "meetings")
 
-    links, roots, turn = None, None, 0
+    room = COMPARISONS * meetings.count()
+    links, roots, turn, before = None, None, 0, float("inf")
     while True:
         turn += 1
         grouped = meetings.withColumn("root", F.col("node")) if roots is None else (
             meetings.join(small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
         )
-        row = F.struct("node", "n", "sketch", "place", "root")
-        leaders = grouped.groupBy("token").agg(
-            F.min_by(row, F.xxhash64("node", F.lit(turn))).alias("l"), F.min("root").alias("least"), F.max("root").alias("most")
+        # Who still meets across groups: at each shingle, the nodes outside its largest group meet everyone.
+        sizes = grouped.groupBy("token", "root").count().groupBy("token").agg(
+            F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("all")
         )
-        leaders = leaders.where("least <> most").select("token", "l.*")
+        sizes = stored(sizes.where("most < all"), "open-shingles")
+        comparisons = sizes.agg(F.sum((F.col("all") - F.col("most")).cast("double") * F.col("all"))).first()[0] or 0
+        if comparisons <= room or comparisons > before / 2:
+            break
+        before = comparisons
+        # Copies with few changes have few rare shingles of their own before the shared ones: they lead first.
+        row, rank = F.struct("node", "n", "sketch", "place", "root"), F.xxhash64("node", F.lit(turn))
+        rank = F.struct("place", rank) if turn == 1 else rank
+        leaders = grouped.join(small(sizes.select("token")), "token").groupBy("token").agg(F.min_by(row, rank).alias("l"))
         meet = (F.col("m.token") == F.col("l.token")) & (F.col("m.root") != F.col("l.root")) & _possible("m", "l", percent)
-        likeliest = grouped.alias("m").join(leaders.alias("l"), meet).groupBy(F.col("m.node").alias("a")).agg(
+        likeliest = grouped.alias("m").join(leaders.select("token", "l.*").alias("l"), meet).groupBy(F.col("m.node").alias("a")).agg(
             F.min_by("l.node", F.struct(_differing("m", "l"), F.col("l.node"))).alias("b")
         )
         pairs = stored(likeliest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         found = stored(_verify(pairs, docs, nodes, length, percent), "links")
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
         roots = connected(links)
 
-    # All that still meet across groups: the nodes outside the largest group at a shingle, with everyone.
-    largest = grouped.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
-    rest = grouped.join(largest.where("groups > 1"), "token")
+    rest = grouped.join(small(sizes.select("token", "main")), "token")
     meet = (F.col("m.token") == F.col("o.token")) & (F.col("m.root") != F.col("o.root")) & _possible("m", "o", percent)
     across = rest.where("root <> main").alias("m").join(rest.alias("o"), meet)
     pairs = stored(across.select(F.least("m.node", "o.node").alias("a"), F.greatest("m.node", "o.node").alias("b")).distinct(), "pairs")
     found = stored(_verify(pairs, docs, nodes, length, percent), "links")
-    if not found.isEmpty():
-        roots = connected(found if links is None else links.union(found))
+    roots = connected(found if links is None else links.union(found))
 
     # Only sets that several documents have, or that are linked, need a look-up.
     smallest = nodes.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
-    if roots is not None:
-        linked = smallest.join(small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    else:
-        linked = smallest.withColumn("root", F.col("node"))
+    linked = smallest.join(small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     component = linked.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("copies").alias("documents"))
     named = stored(linked.join(component.where("documents > 1"), "root").select("node", "component_id"), "components")
     out = nodes.select("doc_id", F.col("n").alias("n_shingles"), "node").join(small(named), "node", "left")
