@@ -158,9 +158,9 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     links, roots, turn, before = None, None, 0, float("inf")
     while True:
         turn += 1
-        grouped = meetings.withColumn("root", F.col("node")) if roots is None else (
-            meetings.join(small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        )
+        grouped = meetings.withColumn("root", F.col("node"))
+        if roots is not None:
+            grouped = stored(meetings.join(small(roots), "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped")
         # Who still meets across groups: at each shingle, the nodes outside its largest group meet everyone.
         sizes = grouped.groupBy("token", "root").count().groupBy("token").agg(
             F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("all")
@@ -170,10 +170,11 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         if comparisons <= room or comparisons > before / 2:
             break
         before = comparisons
+        meetings = meetings.join(small(sizes.select("token")), "token", "left_semi")  # the others stay within one group
         # Copies with few changes have few rare shingles of their own before the shared ones: they lead first.
         row, rank = F.struct("node", "n", "sketch", "place", "root"), F.xxhash64("node", F.lit(turn))
         rank = F.struct("place", rank) if turn == 1 else rank
-        leaders = grouped.join(small(sizes.select("token")), "token").groupBy("token").agg(F.min_by(row, rank).alias("l"))
+        leaders = grouped.join(small(sizes.select("token")), "token", "left_semi").groupBy("token").agg(F.min_by(row, rank).alias("l"))
         meet = (F.col("m.token") == F.col("l.token")) & (F.col("m.root") != F.col("l.root")) & _possible("m", "l", percent)
         likeliest = grouped.alias("m").join(leaders.select("token", "l.*").alias("l"), meet).groupBy(F.col("m.node").alias("a")).agg(
             F.min_by("l.node", F.struct(_differing("m", "l"), F.col("l.node"))).alias("b")
