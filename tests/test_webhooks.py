@@ -1,5 +1,8 @@
+import datetime
 import hashlib
 import hmac
+import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from sequential_model import settle_webhooks as model_settle
 from tollgate.compare import diff
 from tollgate.functions import hmac_sha256_hex
 from tollgate.plans import webhooks as W
+from tollgate.schemas import TABLES
 from tollgate.sources import Tables
 
 SECRET = W.DEFAULT_WEBHOOK_SECRET
@@ -66,3 +70,69 @@ def test_replayed_feed_changes_nothing(spark, sf001):
     again = W.settle(t.webhook_events, pays2, subs2, txns2, SECRET)
     assert again.outcomes.where(F.col("outcome") == "renewed").count() == 0
     assert again.transactions.count() == 0
+
+
+def _signed(rows):
+    """Made-up deliveries: (seq, body, forged?) with a signature over the body."""
+    at = datetime.datetime(2026, 6, 1)
+    return [(seq, at, "0" * 64 if forged else hmac.new(SECRET.encode(), body.encode(), hashlib.sha256).hexdigest(), body)
+            for seq, body, forged in rows]
+
+
+def _body(event, link="plink_x", payment="pay_x", amount=100):
+    return json.dumps({"event": event, "payload": {"payment_link": {"entity": {"id": link}},
+                                                   "payment": {"entity": {"id": payment, "amount": amount}}}})
+
+
+def test_odd_bodies_are_routed(spark):
+    bodies = {
+        '{"event":"order.paid","payload":[]}': "ignored",
+        '{"event":"payment_link.expired","payload":{"payment_link":{"entity":{"id":"plink_1"}},"payment":"none"}}': "expired",
+        '{"event":"payment_link.paid","payload":{"payment_link":"text"}}': "ignored",
+        '{"event":"payment_link.paid","payload":{"payment_li': "broken",
+        "": "broken", "[]": "ignored", "{}": "ignored", _body("payment_link.paid"): "paid",
+    }
+    events = spark.createDataFrame(_signed([(i, b, False) for i, b in enumerate(bodies)]), TABLES["webhook_events"])
+    got = {r.body: r for r in W.route_webhooks(W.verify_webhooks(events)).collect()}
+    assert {b: r.route for b, r in got.items()} == bodies
+    assert [r.link_id for r in got.values() if r.route == "expired"] == ["plink_1"]
+
+
+def test_huge_amounts_stop_nothing(spark, sf001):
+    t = Tables(spark, sf001)
+    link = t.payments.where("razorpay_payment_link_id LIKE 'plink_%' AND subscription_id IS NOT NULL").join(
+        t.subscriptions.select(F.col("id").alias("subscription_id")), "subscription_id").first().razorpay_payment_link_id
+    huge = 9_000_000_000_000_000
+    events = spark.createDataFrame(_signed([
+        (1, _body("payment_link.paid", link, "pay_new1", huge), True),
+        (2, _body("payment_link.paid", link, "pay_new2", huge), False),
+    ]), TABLES["webhook_events"])
+    s = W.settle(events, t.payments, t.subscriptions, t.payment_transactions)
+    assert [(r.outcome, r.amount) for r in s.outcomes.orderBy("seq").collect()] == [("rejected", None), ("renewed", None)]
+    assert s.transactions.count() == 1
+
+
+def test_later_deliveries_are_seen_in_the_same_session(spark, sf001, tmp_path):
+    for name in os.listdir(sf001):
+        if name != "webhook_events.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    feed, folder = Tables(spark, sf001).webhook_events, str(tmp_path / "webhook_events.parquet")
+    feed.where("seq % 2 = 0").write.parquet(folder)
+    half = W.audit_entries_job(spark, str(tmp_path)).count()
+    feed.where("seq % 2 = 1").write.mode("append").parquet(folder)
+    assert half < W.audit_entries_job(spark, str(tmp_path)).count() == W.audit_entries_job(spark, sf001).count()
+
+
+def test_closing_and_rolling_write_their_tables(spark, sf001, tmp_path):
+    closed = W.close_links_job(spark, sf001, out_dir=str(tmp_path / "close"))
+    audit = spark.read.parquet(str(tmp_path / "close/payment_links_audit"))
+    routed = W.route_webhooks_job(spark, sf001)
+    want = routed.where("route IN ('expired', 'cancelled')").groupBy("route").count().collect()
+    got = {r.action: r["count"] for r in audit.groupBy("action").count().collect()}
+    assert got == {{"expired": "expired", "cancelled": "failed"}[r.route]: r["count"] for r in want}
+    assert closed.count() == Tables(spark, sf001).payments.count()
+    renewed = W.roll_subscriptions_job(spark, sf001, out_dir=str(tmp_path / "roll"))
+    after = spark.read.parquet(str(tmp_path / "roll/subscriptions"))
+    assert after.count() == Tables(spark, sf001).subscriptions.count() + renewed.count()
+    old = renewed.select(F.col("old_subscription_id").alias("id")).distinct()
+    assert {r.status for r in after.join(old, "id").collect()} == {"expired"}

@@ -23,15 +23,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from tollgate.functions import hmac_sha256_hex
 from tollgate.operators.ids import current_max, ids_by_order
 from tollgate.plans.renewal import DEFAULT_RENEWAL_DAYS, apply_renewals, old_terms, successor_columns
 from tollgate.schemas import PAYMENT_LINKS_AUDIT, PAYMENT_TRANSACTIONS, PAYMENTS
+from tollgate.session import new_run_dir
+from tollgate.sources.files import stored
+from tollgate.sources.sinks import write_table
 
 DEFAULT_WEBHOOK_SECRET = "demo-webhook-secret-7f3a"
 
@@ -49,21 +51,6 @@ RENEWAL_DESCRIPTION = "Transaction renewal for subscription #"
 
 
 
-def _entity(*fields: StructField) -> StructType:
-    return StructType([StructField("entity", StructType(list(fields)))])
-
-
-BODY_SCHEMA = StructType([
-    StructField("event", StringType()),
-    StructField("payload", StructType([
-        StructField("payment_link", _entity(StructField("id", StringType()))),
-        StructField("payment", _entity(StructField("id", StringType()), StructField("amount", StringType()))),
-    ])),
-    StructField("created_at", StringType()),
-    StructField("_corrupt_record", StringType()),
-])
-
-
 def verify_webhooks(events: DataFrame, secret: str | None = DEFAULT_WEBHOOK_SECRET) -> DataFrame:
     """Add ``verdict``: 'unsigned' (no signature), 'valid' (lower-case hex
     HMAC-SHA256 of the exact body bytes), else 'forged'."""
@@ -76,16 +63,21 @@ def verify_webhooks(events: DataFrame, secret: str | None = DEFAULT_WEBHOOK_SECR
 
 
 def route_webhooks(verified: DataFrame) -> DataFrame:
-    """Parse valid bodies: event_type, link_id, payment_id, amount_paise, route."""
-    j = F.from_json(F.col("body"), BODY_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    x = verified.withColumn("__j", j)
-    broken = F.col("__j").isNull() | F.col("__j._corrupt_record").isNotNull()
-    ev = F.when(~broken, F.col("__j.event"))
-    link = F.when(~broken, F.col("__j.payload.payment_link.entity.id"))
-    pay = F.when(~broken, F.col("__j.payload.payment.entity.id"))
-    amount = F.when(~broken, F.col("__j.payload.payment.entity.amount").try_cast(LongType()))
-    route = (F.when(broken, F.lit("broken"))
+    """Parse valid bodies: event_type, link_id, payment_id, amount_paise, route.
+
+    Only text that is no JSON is 'broken'.  Fields that are missing, or stand
+    where the body has another shape than expected, are NULL.
+    """
+    x = verified.withColumn("__j", F.try_parse_json("body"))
+
+    def field(path: str):
+        return F.try_variant_get("__j", path, "string")
+
+    ev = field("$.event")
+    link = field("$.payload.payment_link.entity.id")
+    pay = field("$.payload.payment.entity.id")
+    amount = field("$.payload.payment.entity.amount").try_cast(LongType())
+    route = (F.when(F.col("__j").isNull(), F.lit("broken"))
              .when((ev == PAID_EVENT) & link.isNotNull() & pay.isNotNull(), F.lit("paid"))
              .when(ev == EXPIRED_EVENT, F.lit("expired"))
              .when(ev == CANCELLED_EVENT, F.lit("cancelled"))
@@ -105,7 +97,9 @@ def match_paid_events(routed: DataFrame, payments: DataFrame, subs: DataFrame) -
     """Paid events with their payment row and old term:
     'unknown_link', 'no_subscription' or 'matched'."""
     paid = routed.where((F.col("verdict") == "valid") & (F.col("route") == "paid"))
-    x = paid.join(first_payment_per_link(payments), "link_id", "left")
+    # Payments far outnumber events: reduce them to the paid links before grouping.
+    asked = payments.join(paid.select("link_id").distinct(), F.col("razorpay_payment_link_id") == F.col("link_id"), "left_semi")
+    x = paid.join(first_payment_per_link(asked), "link_id", "left")
     s = subs.select(F.col("id").alias("__sid"), F.lit(True).alias("__sub_found"))
     x = x.join(s, F.col("__link_sub") == F.col("__sid"), "left")
     outcome = (F.when(F.col("payment_row_id").isNull(), F.lit("unknown_link"))
@@ -135,12 +129,6 @@ class Settlement:
     payment_updates: DataFrame   # per link: last status event and last accepted paid event
     transactions: DataFrame      # new transaction rows (with seq)
     audit: DataFrame             # new audit rows (with seq)
-    cached: list                 # intermediate frames kept for the outputs
-
-    def release(self) -> None:
-        """Drop the kept intermediates once all outputs are written."""
-        for df in self.cached:
-            df.unpersist()
 
 
 def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFrame,
@@ -152,39 +140,33 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     ``prior_accepted`` (payment_id) and the ``*_id_base`` one-row frames
     (column ``base``) let a stream continue from earlier batches.
     """
-    # One wide row per event, built by a chain of key joins; every output is a
-    # filter or projection of it, so it is computed once and kept.
-    routed = route_webhooks(verify_webhooks(events, secret))
+    # One row per event, written once; every output is a filter or projection
+    # of it.  Only valid paid events are matched with payments and terms.
+    routed = stored(route_webhooks(verify_webhooks(events, secret)).select(
+        "seq", "received_at", "verdict", "route", "link_id", "payment_id", "amount_paise"), "routed-webhooks")
     valid = F.col("verdict") == "valid"
     is_paid = valid & (F.col("route") == "paid")
-    links = first_payment_per_link(payments)
-    e = routed.join(links, "link_id", "left")
-    e = e.join(subs.select(F.col("id").alias("__sid"), F.lit(True).alias("__sub_found")),
-               F.col("__link_sub") == F.col("__sid"), "left")
-    done = txns.select(F.col("transaction_id").alias("payment_id")).where(F.col("payment_id").isNotNull())
-    if prior_accepted is not None:
-        done = done.unionByName(prior_accepted.select("payment_id"))
-    e = e.join(done.distinct().withColumn("__done", F.lit(True)), "payment_id", "left")
-    e = e.withColumn("__cand", is_paid & F.col("payment_row_id").isNotNull() & F.col("__done").isNull())
-    # Lowest seq per payment id, joined back on the unique seq (no hot key).
-    first = e.where(F.col("__cand")).groupBy("payment_id").agg(F.min("seq").alias("seq")) \
-        .select("seq", F.lit(True).alias("__first"))
-    e = e.join(first, "seq", "left").withColumn("__accepted", F.coalesce(F.col("__first"), F.lit(False)))
-    e = e.join(old_terms(subs), F.when(F.col("__accepted"), F.col("__link_sub")) == F.col("o_id"), "left")
-    amount = (F.col("amount_paise").cast("decimal(20,0)") / F.lit(100)).cast("decimal(14,2)")
+    matched = stored(match_paid_events(routed, payments, subs).select(
+        "seq", "payment_id", "match", "payment_row_id", "subscription_id"), "matched-webhooks")
+    accepted = accept_paid_events(matched, txns, prior_accepted).select("seq", F.lit(True).alias("__accepted"))
+    e = routed.join(matched.select("seq", "payment_row_id", "subscription_id"), "seq", "left").join(accepted, "seq", "left")
+    e = e.withColumn("__accepted", F.coalesce("__accepted", F.lit(False)))
+    e = e.join(old_terms(subs), F.when(F.col("__accepted"), F.col("subscription_id")) == F.col("o_id"), "left")
+    # An amount too large for the column becomes NULL instead of stopping the job.
+    amount = F.when(F.col("__accepted"), (F.col("amount_paise").cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(12,2)"))
     e = e.select(
         "seq", "received_at", "verdict", "route", "link_id", "payment_id", "payment_row_id", "amount_paise",
-        F.col("__link_sub").alias("subscription_id"), "__sub_found", "__accepted",
+        "subscription_id", "__accepted",
         amount.alias("amount"), F.col("o_id").isNotNull().alias("__renew"),
         *successor_columns("to_date(received_at)", RENEWAL_DESCRIPTION, renewal_days),
     )
     base = sub_id_base if sub_id_base is not None else current_max(subs)
     e = e.crossJoin(F.broadcast(base.select(F.col("base").alias("__base"))))
     e = e.withColumn("new_subscription_id", F.when(F.col("__renew"), F.col("__base") + F.col("seq")).cast("long"))
-    e = e.drop("__base").persist(StorageLevel.MEMORY_AND_DISK)
+    e = stored(e.drop("__base"), "settled-webhooks")
 
     accepted = e.where(F.col("__accepted"))
-    renew = e.where(F.col("__renew")).drop("__renew", "__accepted", "__sub_found", "verdict", "route")
+    renew = e.where(F.col("__renew")).drop("__renew", "__accepted", "verdict", "route")
     outcome = (F.when(~valid, F.lit("rejected"))
                .when(F.col("route").isin("broken", "ignored", "expired", "cancelled"), F.col("route"))
                .when(F.col("payment_row_id").isNull(), F.lit("unknown_link"))
@@ -208,7 +190,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     tx = renew.select(
         "seq", F.col("payment_id").alias("transaction_id"), F.col("link_id").alias("order_id"),
         F.col("new_subscription_id").alias("subscription_id"), "client_id",
-        F.col("amount").cast("decimal(12,2)").alias("amount"), F.lit("INR").alias("currency"),
+        F.col("amount"), F.lit("INR").alias("currency"),
         F.lit("razorpay").alias("payment_method"), F.lit("paid").alias("status"),
         F.lit(None).cast("string").alias("payment_signature"), F.col("received_at").alias("paid_at"),
         F.col("received_at").alias("created_at"))
@@ -224,18 +206,24 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
             F.date_format("end_date", "yyyy-MM-dd").alias("new_end_date"), F.lit("active").alias("new_status"),
             F.col("duration_days"))).alias("details"),
         F.col("received_at").alias("created_at"))
-    close_audit = valid_events.where(F.col("route").isin("expired", "cancelled")).select(
-        "seq", F.lit(None).cast("long").alias("subscription_id"), F.col("link_id").alias("razorpay_link_id"),
-        F.when(F.col("route") == "expired", F.lit("expired")).otherwise(F.lit("failed")).alias("action"),
-        F.to_json(F.struct(F.when(F.col("route") == "expired", F.lit(EXPIRED_REASON))
-                           .otherwise(F.lit(CANCELLED_REASON)).alias("reason"))).alias("details"),
-        F.col("received_at").alias("created_at"))
+    close_audit = closing_audit(valid_events)
     audit = paid_audit.unionByName(close_audit)
     if audit_id_base is None:
         audit_id_base = F.broadcast(audit.sparkSession.range(1).select(F.lit(0).cast("long").alias("base")))
     audit = ids_by_order(audit, audit_id_base, "id").select("seq", *PAYMENT_LINKS_AUDIT.names)
 
-    return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit, [e])
+    return Settlement(outcomes, accepted.select("payment_id", "seq"), renew, updates, tx, audit)
+
+
+def closing_audit(valid: DataFrame) -> DataFrame:
+    """One audit row (without id) per valid expired or cancelled event, known link or not."""
+    expired = F.col("route") == "expired"
+    return valid.where(F.col("route").isin("expired", "cancelled")).select(
+        "seq", F.lit(None).cast("long").alias("subscription_id"), F.col("link_id").alias("razorpay_link_id"),
+        F.when(expired, F.lit("expired")).otherwise(F.lit("failed")).alias("action"),
+        F.to_json(F.struct(F.when(expired, F.lit(EXPIRED_REASON)).otherwise(F.lit(CANCELLED_REASON))
+                           .alias("reason"))).alias("details"),
+        F.col("received_at").alias("created_at"))
 
 
 def closing_events(valid: DataFrame) -> DataFrame:
@@ -317,12 +305,18 @@ def match_paid_events_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECR
                     .otherwise(F.col("subscription_id")).alias("subscription_id"), outcome.alias("outcome"))
 
 
-def close_links_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET):
-    """Payments after the valid expired and cancelled events alone."""
+def close_links_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET, out_dir: str | None = None):
+    """Payments after the valid expired and cancelled events alone.  Writes them
+    and one audit row per event below ``out_dir`` (default: a new folder)."""
     t = _t(spark, root)
-    r = route_webhooks(verify_webhooks(t.webhook_events, secret).where(F.col("verdict") == "valid"))
-    nxt = apply_payment_updates(t.payments, link_updates(closing_events(r), None))
-    return nxt.select("id", "razorpay_payment_link_id", "status", "razorpay_payment_id", "paid_at", "updated_at")
+    r = stored(route_webhooks(verify_webhooks(t.webhook_events, secret).where(F.col("verdict") == "valid")).drop("body"),
+               "routed-webhooks")
+    out = out_dir or new_run_dir(spark, "close-links")
+    none = spark.range(1).select(F.lit(0).cast("long").alias("base"))
+    write_table(ids_by_order(closing_audit(r), none, "id").select(*PAYMENT_LINKS_AUDIT.names), f"{out}/payment_links_audit")
+    write_table(apply_payment_updates(t.payments, link_updates(closing_events(r), None)), f"{out}/payments")
+    return spark.read.parquet(f"{out}/payments").select(
+        "id", "razorpay_payment_link_id", "status", "razorpay_payment_id", "paid_at", "updated_at")
 
 
 def mark_paid_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET):
@@ -334,8 +328,12 @@ def mark_paid_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET):
     return nxt.select("id", "razorpay_payment_link_id", "status", "razorpay_payment_id", "paid_at", "updated_at")
 
 
-def roll_subscriptions_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET):
+def roll_subscriptions_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET, out_dir: str | None = None):
+    """The successor of every renewed term.  Writes the next subscriptions table
+    below ``out_dir`` (default: a new folder)."""
     s = _settle_tables(spark, root, secret)
+    out = out_dir or new_run_dir(spark, "roll-subscriptions")
+    write_table(apply_renewals(_t(spark, root).subscriptions, s.renewals), f"{out}/subscriptions")
     return s.renewals.select(
         "seq", "old_subscription_id", "new_subscription_id", "client_id", "application_id", "device_plan_id",
         "device_count", "description", "start_date", "end_date", "duration_days", "price", "status", "created_by")
@@ -357,9 +355,6 @@ def settle_webhooks_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET
     a new folder under the checkpoint root): quarantined events, next
     payments, next subscriptions, new transactions and audit rows.  Returns
     the per-event outcomes as written."""
-    from tollgate.session import new_run_dir
-    from tollgate.sources.sinks import write_table
-
     t = _t(spark, root)
     s = settle(t.webhook_events, t.payments, t.subscriptions, t.payment_transactions, secret)
     out = out_dir or new_run_dir(spark, "settle-webhooks")
@@ -373,6 +368,5 @@ def settle_webhooks_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET
     write_table(apply_renewals(t.subscriptions, s.renewals), f"{out}/subscriptions")
     write_table(s.transactions.drop("seq"), f"{out}/payment_transactions")
     write_table(s.audit.drop("seq"), f"{out}/payment_links_audit")
-    s.release()
     return outcomes.select("seq", "verdict", "route", "link_id", "payment_id", "outcome", "payment_row_id",
                            "old_subscription_id", "new_subscription_id", "new_start_date", "new_end_date", "amount")

@@ -9,16 +9,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.schemas import TABLES
+from tollgate.sources.files import exists, is_folder
 
 FEEDS = ("webhook_events", "checkout_confirmations", "access_requests")
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """``<root>/<name>.parquet`` (a file or dataset folder), else the folder
     ``<root>/<name>`` (how an appended feed is laid out)."""
     path = os.path.join(root, f"{name}.parquet")
     folder = os.path.join(root, name)
-    if not os.path.exists(path) and os.path.isdir(folder):
+    if not exists(spark, path) and is_folder(spark, folder):
         return folder
     return path
 
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, root: str, name: str, dedupe: bool = True) -
     Feeds are reduced to one row per ``seq``: rows equal in ``seq`` are copies
     of one delivery, so keeping any one of them is exact.
     """
-    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(spark, root, name))
     if dedupe and name in FEEDS:
         df = df.dropDuplicates(["seq"])
     return df
@@ -69,5 +70,5 @@ class Tables:
 def register_views(spark: SparkSession, root: str, names=None) -> None:
     """Register temp views of the domain tables, for SQL users."""
     for name in names or [n for n in TABLES if n != "payment_links_audit"]:
-        if os.path.exists(table_path(root, name)):
+        if exists(spark, table_path(spark, root, name)):
             read_table(spark, root, name).createOrReplaceTempView(name)
