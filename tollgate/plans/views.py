@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators.ranking import rank_rows, ts_key
 from tollgate.schemas import SECRET_COLUMNS, SUBSCRIPTIONS
+from tollgate.sources.files import stored
 
 SUB_COLS = [f.name for f in SUBSCRIPTIONS.fields]
 
@@ -31,27 +32,28 @@ def _plan_rows(plans: DataFrame, **names) -> DataFrame:
 
 
 def _enrich(subs: DataFrame, clients=None, apps=None, plans=None, app_how: str = "left") -> DataFrame:
-    s = subs.select(*SUB_COLS)
+    """``subs`` with details added; columns beyond those of the table stay last."""
+    s = subs
     if clients is not None:
         s = s.join(clients, s.client_id == F.col("__cid"), "left").drop("__cid")
     if apps is not None:
         s = s.join(apps, s.application_id == F.col("__aid"), app_how).drop("__aid")
     if plans is not None:
         s = s.join(plans, s.device_plan_id == F.col("__pid"), "left").drop("__pid")
-    return s
+    last = [c for c in subs.columns if c not in SUB_COLS]
+    return s.select(*[c for c in s.columns if c not in last], *last)
 
 
 def subscriptions_enriched(subs, clients, apps, plans) -> DataFrame:
     """Every subscription with client, application and plan-row details,
     numbered newest (highest id) first."""
-    s = _enrich(
-        subs,
+    return _enrich(
+        rank_rows(subs, [F.col("id").desc()], -F.col("id"), "position"),
         _clients(clients, client_name="company_name", contact_person_name="contact_person", client_email="email"),
         _apps(apps, application_name="app_name", application_code="app_code"),
         _plan_rows(plans, plan_name="plan_name", plan_description="plan_description",
                    plan_duration_days="subscription_duration_days"),
     )
-    return rank_rows(s, [F.col("id").desc()], -F.col("id"), "position")
 
 
 def subscriptions_by_id(subs, clients, apps, plans, ids: DataFrame) -> DataFrame:
@@ -64,22 +66,31 @@ def subscriptions_by_id(subs, clients, apps, plans, ids: DataFrame) -> DataFrame
     )
 
 
-def subscriptions_by_client(subs, clients, apps, plans) -> DataFrame:
-    """Each client's subscriptions, numbered newest first within the client."""
-    s = _enrich(
-        subs.where(F.col("client_id").isNotNull()), _clients(clients, client_name="company_name"),
+def _only(rows: DataFrame, wanted: DataFrame | None, key: str) -> DataFrame:
+    """Rows with a ``key``; only those that ``wanted`` names, when given."""
+    rows = rows.where(F.col(key).isNotNull())
+    return rows if wanted is None else rows.join(wanted.select(key).distinct(), key, "left_semi").select(rows.columns)
+
+
+def subscriptions_by_client(subs, clients, apps, plans, client_ids: DataFrame | None = None) -> DataFrame:
+    """Each client's subscriptions, numbered newest first within the client;
+    ``client_ids.client_id`` limits the clients."""
+    s = _only(subs, client_ids, "client_id")
+    return _enrich(
+        rank_rows(s, [F.col("id").desc()], -F.col("id"), "position_in_client", ["client_id"]), _clients(clients, client_name="company_name"),
         _apps(apps, application_name="app_name"), _plan_rows(plans, plan_name="plan_name"),
     )
-    return rank_rows(s, [F.col("id").desc()], -F.col("id"), "position_in_client", ["client_id"])
 
 
-def subscriptions_by_application(subs, clients, apps, plans) -> DataFrame:
-    """Subscriptions of existing applications, numbered newest first per application."""
-    s = _enrich(subs, _clients(clients, client_name="company_name"),
+def subscriptions_by_application(subs, clients, apps, plans, app_ids: DataFrame | None = None) -> DataFrame:
+    """Subscriptions of existing applications, numbered newest first per
+    application; ``app_ids.application_id`` limits the applications."""
+    s = _only(_only(subs, app_ids, "application_id"), apps.select(F.col("id").alias("application_id")), "application_id")
+    s = rank_rows(s, [F.col("id").desc()], -F.col("id"), "position_in_application", ["application_id"])
+    s = _enrich(s, _clients(clients, client_name="company_name"),
                 _apps(apps, app_name="app_name", app_code="app_code"),
                 _plan_rows(plans, plan_name="plan_name"), app_how="inner")
-    s = s.select(*SUB_COLS, "app_name", "app_code", "client_name", "plan_name")
-    return rank_rows(s, [F.col("id").desc()], -F.col("id"), "position_in_application", ["application_id"])
+    return s.select(*SUB_COLS, "app_name", "app_code", "client_name", "plan_name", "position_in_application")
 
 
 def billing_contacts(subs, clients) -> DataFrame:
@@ -91,15 +102,15 @@ def billing_contacts(subs, clients) -> DataFrame:
                 "company_name", "contact_person", "email", "phone")
 
 
-def payment_history(payments) -> DataFrame:
-    """All attempts per subscription, newest first, with the attempt count."""
-    p = payments.where(F.col("subscription_id").isNotNull()).select(
+def payment_history(payments, sub_ids: DataFrame | None = None) -> DataFrame:
+    """All attempts per subscription, newest first, with the attempt count;
+    ``sub_ids.subscription_id`` limits the subscriptions."""
+    p = _only(payments, sub_ids, "subscription_id").select(
         "id", "subscription_id", "razorpay_payment_link_id", "amount", "status", "created_at")
     counts = p.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("attempt_count"))
-    p = p.join(counts, "subscription_id")
     order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
     key = F.coalesce(-ts_key(F.col("created_at")), F.lit(-(2 ** 62)))
-    ranked = rank_rows(p, order, key, "position", ["subscription_id"])
+    ranked = rank_rows(p, order, key, "position", ["subscription_id"]).join(counts, "subscription_id")
     return ranked.select("id", "subscription_id", "razorpay_payment_link_id", "amount", "status",
                          "created_at", "attempt_count", "position")
 
@@ -122,13 +133,16 @@ def list_table(df: DataFrame, table: str) -> DataFrame:
     return ranked.select("row_id", "position", *keep)
 
 
-def assignments_by_client(assignments, devices) -> DataFrame:
-    """Every spell whose device exists, with uid and name, newest first per client."""
+def assignments_by_client(assignments, devices, client_ids: DataFrame | None = None) -> DataFrame:
+    """Every spell whose device exists, with uid and name, newest first per
+    client; ``client_ids.client_id`` limits the clients."""
     d = devices.select(F.col("id").alias("device_id"), "device_uid", "device_name")
     a = assignments.select("id", "client_id", "device_id", "is_active", "assigned_at", "unassigned_at")
-    x = a.join(d, "device_id", "inner")
+    if client_ids is not None:
+        a = _only(a, client_ids, "client_id")
+    a = _only(a, d, "device_id")
     order = [F.col("assigned_at").desc_nulls_last(), F.col("id").desc()]
-    ranked = rank_rows(x, order, -ts_key(F.col("assigned_at")), "rank_in_client", ["client_id"])
+    ranked = rank_rows(a, order, -ts_key(F.col("assigned_at")), "rank_in_client", ["client_id"]).join(d, "device_id")
     return ranked.select("id", "client_id", "device_id", "device_uid", "device_name", "is_active",
                          "assigned_at", "unassigned_at", F.col("rank_in_client").cast("int").alias("rank_in_client"))
 
@@ -140,8 +154,8 @@ def plan_devices(plans, devices, names: DataFrame | None = None) -> DataFrame:
     if names is not None:
         p = p.join(names.select("plan_name").distinct(), "plan_name", "left_semi")
     d = devices.select(F.col("id").alias("__did"), "device_uid", "device_name")
-    x = p.join(d, p.device_id == F.col("__did"), "left").drop("__did")
-    ranked = rank_rows(x, [F.col("device_plan_id").asc()], F.col("device_plan_id"), "position", ["plan_name"])
+    ranked = rank_rows(p, [F.col("device_plan_id").asc()], F.col("device_plan_id"), "position", ["plan_name"])
+    ranked = ranked.join(d, F.col("device_id") == F.col("__did"), "left")
     return ranked.select("device_plan_id", "plan_name", "device_id", "device_uid", "device_name",
                          "plan_description", "subscription_duration_days",
                          F.col("position").cast("int").alias("position"))
@@ -196,9 +210,12 @@ def payment_ledger(txns, payments, clients) -> DataFrame:
     u = t.unionByName(p)
     c = clients.select(F.col("id").alias("__cid"), "company_name", "contact_person",
                        F.col("email").alias("client_email"), F.col("phone").alias("client_phone"))
-    x = u.join(c, u.client_id == F.col("__cid"), "left").drop("__cid")
+    # Written once, as ranking reads its input several times.
+    u = stored(u, "ledger-rows")
     order = [F.col("created_at").desc_nulls_last(), F.col("source").asc(), F.col("id").desc()]
-    return rank_rows(x, order, -ts_key(F.col("created_at")), "position")
+    ranked = rank_rows(u, order, -ts_key(F.col("created_at")), "position")
+    x = ranked.join(c, F.col("client_id") == F.col("__cid"), "left").drop("__cid")
+    return x.select(*[col for col in x.columns if col != "position"], "position")
 
 
 def lookup_device_ids(devices, ids: DataFrame) -> DataFrame:
