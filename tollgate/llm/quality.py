@@ -101,7 +101,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, texts: int = 8000, passes: i
     kind = docs.schema["doc_id"].dataType.simpleString()
     prepared = sample.select("doc_id", "text", "quality").mapInArrow(prepare, f"doc_id {kind}, at binary, value binary, quality int")
     ordered = prepared.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "at").select("at", "value", "quality")
-    return np.frombuffer(bytes(ordered.mapInArrow(learn, "weights binary").first()["weights"]), np.float32)
+    learnt = ordered.mapInArrow(learn, "weights binary").first()
+    return np.frombuffer(bytes(learnt["weights"]), np.float32) if learnt else np.zeros(WEIGHTS + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

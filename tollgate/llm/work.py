@@ -1,24 +1,15 @@
-"""Intermediate tables and size-checked broadcasts."""
+"""Intermediate tables, size-checked broadcasts and repeatable samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.session import new_run_dir
+from tollgate.sources.files import stored
 
-BROADCAST_ROWS = 2_000_000
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
+__all__ = ["BROADCAST_ROWS", "share", "small", "stored"]
 
-    This cuts the lineage: what was computed survives lost executors and is
-    not computed twice.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+BROADCAST_ROWS = 2_000_000
 
 
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
