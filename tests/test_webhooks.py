@@ -90,6 +90,7 @@ def test_odd_bodies_are_routed(spark):
         '{"event":"payment_link.expired","payload":{"payment_link":{"entity":{"id":"plink_1"}},"payment":"none"}}': "expired",
         '{"event":"payment_link.paid","payload":{"payment_link":"text"}}': "ignored",
         '{"event":"payment_link.paid","payload":{"payment_li': "broken",
+        _body("payment_link.paid") + " x": "broken", "{'event':'payment_link.paid'}": "broken", "{}][{}": "broken", "{}}{": "broken",
         "": "broken", "[]": "ignored", "{}": "ignored", _body("payment_link.paid"): "paid",
     }
     events = spark.createDataFrame(_signed([(i, b, False) for i, b in enumerate(bodies)]), TABLES["webhook_events"])
@@ -136,3 +137,13 @@ def test_closing_and_rolling_write_their_tables(spark, sf001, tmp_path):
     assert after.count() == Tables(spark, sf001).subscriptions.count() + renewed.count()
     old = renewed.select(F.col("old_subscription_id").alias("id")).distinct()
     assert {r.status for r in after.join(old, "id").collect()} == {"expired"}
+
+
+def test_quarantine_holds_what_settlement_refuses(spark, odd):
+    t = Tables(spark, odd)
+    got = {r.seq: r for r in W.settlement_quarantine_job(spark, odd).collect()}
+    s = W.settle(t.webhook_events, t.payments, t.subscriptions, t.payment_transactions)
+    refused = {r.seq: r for r in s.outcomes.where("outcome IN ('rejected', 'broken')").collect()}
+    assert {i: r.reason for i, r in got.items()} == {i: "broken" if r.outcome == "broken" else r.verdict for i, r in refused.items()}
+    stored = {r.seq: r for r in t.webhook_events.collect()}
+    assert all((r.signature, r.body, r.received_at) == (stored[i].signature, stored[i].body, stored[i].received_at) for i, r in got.items())

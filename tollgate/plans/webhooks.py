@@ -68,15 +68,19 @@ def route_webhooks(verified: DataFrame) -> DataFrame:
     Only text that is no JSON is 'broken'.  Fields that are missing, or stand
     where the body has another shape than expected, are NULL.
     """
-    x = verified.withColumn("__j", F.try_parse_json("body"))
+    # The parser ignores text behind the first value.  Only a body that is one
+    # whole value parses both as the element of a list and as a field.
+    x = verified.withColumn("__j", F.when(
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull(),
+        F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))))
 
     def field(path: str):
-        return F.try_variant_get("__j", path, "string")
+        return F.try_variant_get("__j", f"$.body.{path}", "string")
 
-    ev = field("$.event")
-    link = field("$.payload.payment_link.entity.id")
-    pay = field("$.payload.payment.entity.id")
-    amount = field("$.payload.payment.entity.amount").try_cast(LongType())
+    ev = field("event")
+    link = field("payload.payment_link.entity.id")
+    pay = field("payload.payment.entity.id")
+    amount = field("payload.payment.entity.amount").try_cast(LongType())
     route = (F.when(F.col("__j").isNull(), F.lit("broken"))
              .when((ev == PAID_EVENT) & link.isNotNull() & pay.isNotNull(), F.lit("paid"))
              .when(ev == EXPIRED_EVENT, F.lit("expired"))
@@ -86,6 +90,14 @@ def route_webhooks(verified: DataFrame) -> DataFrame:
                     pay.alias("payment_id"), amount.alias("amount_paise"), route.alias("route"))
 
 
+def quarantined_webhooks(events: DataFrame, secret: str | None = DEFAULT_WEBHOOK_SECRET) -> DataFrame:
+    """Deliveries that settlement refuses, as received, with the ``reason``:
+    'unsigned', 'forged', or 'broken' for a signed body that is no JSON."""
+    routed = route_webhooks(verify_webhooks(events, secret))
+    reason = F.when(F.col("verdict") != "valid", F.col("verdict")).when(F.col("route") == "broken", F.lit("broken"))
+    return routed.select("seq", "received_at", reason.alias("reason"), "signature", "body").where("reason IS NOT NULL")
+
+
 def first_payment_per_link(payments: DataFrame) -> DataFrame:
     """Per link (or order) id: the lowest payment row and its subscription."""
     return (payments.where(F.col("razorpay_payment_link_id").isNotNull())
@@ -295,6 +307,14 @@ def route_webhooks_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET)
     return route_webhooks(v).select("seq", "event_type", "link_id", "payment_id", "amount_paise", "route")
 
 
+def settlement_quarantine_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET, out_dir: str | None = None):
+    """Write refused deliveries to ``<out_dir>/quarantine`` (default: a new
+    folder), for inspection and later replay, and return them."""
+    path = f"{out_dir or new_run_dir(spark, 'settlement-quarantine')}/quarantine"
+    write_table(quarantined_webhooks(_t(spark, root).webhook_events, secret), path)
+    return spark.read.parquet(path)
+
+
 def match_paid_events_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET):
     t = _t(spark, root)
     r = route_webhooks(verify_webhooks(t.webhook_events, secret).where(F.col("verdict") == "valid"))
@@ -360,10 +380,7 @@ def settle_webhooks_job(spark, root, secret: str | None = DEFAULT_WEBHOOK_SECRET
     out = out_dir or new_run_dir(spark, "settle-webhooks")
     write_table(s.outcomes, f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
-    quarantine = outcomes.where(F.col("outcome").isin("rejected", "broken")).select(
-        "seq", F.when(F.col("outcome") == "broken", F.lit("broken_body"))
-        .otherwise(F.concat(F.lit("signature_"), F.col("verdict"))).alias("reason"))
-    write_table(quarantine.join(t.webhook_events, "seq"), f"{out}/quarantine")
+    write_table(quarantined_webhooks(t.webhook_events, secret), f"{out}/quarantine")
     write_table(apply_payment_updates(t.payments, s.payment_updates), f"{out}/payments")
     write_table(apply_renewals(t.subscriptions, s.renewals), f"{out}/subscriptions")
     write_table(s.transactions.drop("seq"), f"{out}/payment_transactions")
