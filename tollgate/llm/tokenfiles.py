@@ -102,6 +102,12 @@ class Encoder:
         return ids, lengths
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int | None) -> Encoder:
+    """A worker's encoder, which keeps the units it knows from one task to the next."""
+    return Encoder(definition, end_id)
+
+
 class _File:
     """One token file being written; ids go out as they come."""
 
@@ -149,7 +155,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, out, done = Encoder(shipped.value, end_id), None, []
+        encoder, out, done = _encoder(shipped.value, end_id), None, []
         wide = max(_tokenizer(shipped.value).get_vocab_size(), end_id or 0) > 1 << 16
         for batch in batches:
             keys = batch.column(0).to_pylist()
