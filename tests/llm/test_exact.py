@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from tollgate.llm.components import connected
 from tollgate.llm.decontaminate import find_contamination
 from tollgate.llm.eliasfano import EliasFano
 from tollgate.llm.nearest import nearest
-from tollgate.llm.tokenfiles import TokenFile, write_token_files
+from tollgate.llm.tokenfiles import Encoder, TokenFile, _KnownUnits, write_token_files
+from tollgate.llm.wordhash import slices
 
 
 def _groups(rows, length, percent):
@@ -137,3 +139,18 @@ def test_pipeline_stages(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     assert result.count() == docs.count()
     assert result.agg(F.min("start")).first()[0] == 0
+
+
+def test_units_encode_like_whole_texts():
+    """Also when the known units are forgotten between and within batches."""
+    with open(Q.vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = Encoder(file.read(), end_id=None)
+    encoder._known = _KnownUnits(most=300)
+    pick, parts = random.Random(1), ["a", "b", " ", "  ", "\n", "é", "中", "'s", "1", " the", "<|endoftext|>", "!", "😀", "\t", "\x85"]
+    for _ in range(40):
+        texts = ["".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(50)]
+        for _, data, offsets in slices(pa.array(texts)):
+            ids, lengths = encoder.encode(data, offsets)
+        whole = [encoder._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert lengths.tolist() == [len(x) for x in whole]
+        assert ids.tolist() == [i for x in whole for i in x]

@@ -18,6 +18,7 @@ reach.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import uuid
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.llm.eliasfano import EliasFano
-from tollgate.llm.wordhash import Hashes, Memo, gather, slices
+from tollgate.llm.wordhash import Hashes, gather, slices
 
 MARK = b"TOKFILE1"
 #: A file is closed after this many ids, to keep readers' memory bounded.
@@ -62,40 +63,109 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(definition)
 
 
+class _KnownUnits:
+    """Ids of units by their hash, in flat arrays; a full one starts again."""
+
+    def __init__(self, most: int = 1_500_000):
+        self._most = most
+        self._clear()
+
+    def _clear(self) -> None:
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self._begins, self._sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of those distinct hashes that are not known."""
+        if not len(self._hashes):
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        return np.flatnonzero(self._hashes[at] != hashes)
+
+    def room(self, more: int) -> bool:
+        """Whether ``more`` units still fit; if not, everything is forgotten."""
+        if len(self._hashes) + more <= self._most or not len(self._hashes):
+            return True
+        self._clear()
+        return False
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        begins = np.r_[0, ends[:-1]]
+        every = np.r_[self._hashes, hashes]
+        order = np.argsort(every, kind="stable")
+        self._hashes = every[order]
+        self._begins = np.r_[self._begins, begins + len(self._ids)][order]
+        self._sizes = np.r_[self._sizes, ends - begins][order]
+        self._ids = np.r_[self._ids, ids]
+
+    def get(self, hashes: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence of units, and the number of ids of each."""
+        at = np.searchsorted(self._hashes, hashes)[unit]
+        return self._ids[gather(self._begins[at], self._sizes[at])], self._sizes[at]
+
+
 class Encoder:
-    """Encodes batches of texts, each distinct unit once."""
+    """Encodes batches of texts, each distinct unit once.
+
+    Unknown units are encoded many at a time.  The tokens of a byte-level
+    vocabulary spell out the text's bytes, so their widths tell where a unit ends.
+    """
+
+    #: Bytes of joined units that go to the tokenizer as one text.
+    JOINED = 1 << 14
 
     def __init__(self, definition: str, end_id: int | None):
-        self._tokenizer, self._memo, self._end = _tokenizer(definition), Memo(), end_id
+        self._tokenizer, self._known, self._end = _tokenizer(definition), _KnownUnits(), end_id
         # Only tokenizers that split words like this can encode the units alone.
         kind = json.loads(definition)
         split = kind.get("pre_tokenizer") or {}
         by_bytes = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
         spaced = any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in kind["added_tokens"])
-        self._in_units = by_bytes and not spaced and not kind.get("normalizer")
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        complete = sum(len(token) == 1 for token in vocabulary) >= 256
+        self._in_units = by_bytes and complete and not spaced and not kind.get("normalizer")
+        added = {i: len(t.content.encode()) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        widths = {i: len(token) for token, i in vocabulary.items()} | added
+        self._widths = np.zeros(max(widths, default=0) + 1, np.int64)
+        self._widths[list(widths)] = list(widths.values())
+
+    def _encode(self, data: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text between two edges."""
+        texts = [data[a:b].tobytes().decode() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return [np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
+        joined, ends = data[gather(starts, ends - starts)], np.cumsum(ends - starts)
+        # Units that could merge with the one before, such as the first of a text, begin a new text.
+        free, _ = _units(joined, np.array([0, len(joined)]))
+        full = ends[np.searchsorted(ends, np.arange(self.JOINED, ends[-1], self.JOINED))]
+        edges = np.unique(np.r_[0, full, np.setdiff1d(ends, free), ends[-1]])
+        ids = np.concatenate(self._encode(joined, edges))
+        self._known.add(hashes, ids, np.searchsorted(np.cumsum(self._widths[ids]), ends) + 1)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids of each text."""
-        starts, first = _units(data, offsets) if self._in_units else (np.unique(offsets), np.searchsorted(np.unique(offsets), offsets))
-        hashes, at, unit = np.unique(Hashes(data).of(starts[:-1], starts[1:]), return_index=True, return_inverse=True)
-
-        def compute(missing: np.ndarray) -> list[bytes]:
-            texts = [data[starts[i] : starts[i + 1]].tobytes().decode() for i in at[missing]]
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(x.ids, np.uint32).tobytes() for x in found]
-
-        known = self._memo.get(hashes, compute)
-        ids = np.frombuffer(b"".join(known), np.uint32)
-        sizes = np.array([len(x) // 4 for x in known], np.int64)
-        begins = np.cumsum(sizes) - sizes
-        running = np.r_[0, np.cumsum(sizes[unit])]
-        lengths = running[first[1:]] - running[first[:-1]]
-        ids = ids[gather(begins[unit], sizes[unit])]
+        if not len(data):
+            ids, lengths = np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        elif self._in_units:
+            starts, first = _units(data, offsets)
+            hashes, at, unit = np.unique(Hashes(data).of(starts[:-1], starts[1:]), return_index=True, return_inverse=True)
+            new = self._known.missing(hashes)
+            if not self._known.room(len(new)):
+                new = np.arange(len(hashes))
+            if len(new):
+                self._learn(data, starts[at[new]], starts[at[new] + 1], hashes[new])
+            ids, sizes = self._known.get(hashes, unit)
+            running = np.r_[0, np.cumsum(sizes)]
+            lengths = running[first[1:]] - running[first[:-1]]
+        else:
+            found = self._encode(data, offsets)
+            ids, lengths = np.concatenate(found), np.array([len(x) for x in found], np.int64)
         if self._end is not None:
             ids = np.insert(ids, np.cumsum(lengths), self._end)
             lengths = lengths + 1
