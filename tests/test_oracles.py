@@ -5,7 +5,7 @@ import pytest
 
 from conftest import sf_dir
 from helpers import assert_matches_sql
-from tollgate.plans import billing, checkout, entitlement, maintenance, reports, views
+from tollgate.plans import billing, checkout, duplicates, entitlement, finance, maintenance, reports, views
 
 CASES = [
     (entitlement, "device_entitlement"),
@@ -29,6 +29,7 @@ CASES = [
     (billing, "recent_payment_links"),
     (billing, "renewal_worklist"),
     (billing, "expiry_sweep"),
+    (billing, "expiry_sweep_tables"),
     (billing, "billable_amounts"),
     (billing, "link_expiries"),
     (billing, "link_requests"),
@@ -49,6 +50,9 @@ CASES = [
     (reports, "fleet_access_summary"),
     (reports, "payment_funnel"),
     (reports, "licence_usage"),
+    (reports, "renewal_retention"),
+    (finance, "recognised_revenue"),
+    (duplicates, "duplicate_clients"),
 ]
 
 

@@ -1,5 +1,6 @@
 """Reports over the settled data: monthly revenue per client, the access
-state of each client's fleet, the daily payment funnel and licence usage."""
+state of each client's fleet, the daily payment funnel, licence usage, the use
+of each device and how many terms are renewed."""
 
 from __future__ import annotations
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tollgate import DEFAULT_AS_OF
 from tollgate.functions import as_of_lit
-from tollgate.plans.entitlement import governing_subscriptions
+from tollgate.operators.ranking import rank_rows
+from tollgate.plans.entitlement import access_request_verdicts, device_entitlement, governing_subscriptions
+from tollgate.sources.files import stored
 
 EXPIRING_DAYS = 7
 
@@ -77,6 +80,70 @@ def licence_usage(assignments: DataFrame, subs: DataFrame, as_of=DEFAULT_AS_OF)
                     (active > lic).alias("over_limit"))
 
 
+def device_usage(requests: DataFrame, devices, assignments, plans, subs, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per device: whether it is in use, idle, locked out or dormant, and since when.
+
+    All of a device's requests are judged by one term, which grants those up to
+    its end date and denies those after it.  So the unbroken run of denials up
+    to the last request starts at the first denial, and one aggregate finds it.
+    """
+    verdicts = access_request_verdicts(requests, devices, assignments, plans, subs).select("seq", "device_id", "outcome")
+    denied = F.col("outcome") == "denied"
+    seen = verdicts.where("device_id IS NOT NULL").join(requests.select("seq", "received_at"), "seq")
+    seen = seen.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(denied, 1)).alias("denied"),
+        F.max("received_at").alias("last_seen"), F.min(F.when(denied, F.col("received_at"))).alias("locked_out_since"))
+    now = device_entitlement(devices, assignments, plans, subs, as_of)
+    used, granted = F.col("requests").isNotNull(), F.col("access_granted")
+    usage = (F.when(used & granted, F.lit("in_use")).when(used, F.lit("locked_out"))
+             .when(granted, F.lit("idle")).otherwise(F.lit("dormant")))
+    return now.join(seen, "device_id", "left").select(
+        "device_id", "client_id", "subscription_id", "access_granted",
+        F.coalesce("requests", F.lit(0)).alias("requests"), F.coalesce("denied", F.lit(0)).alias("denied"),
+        "last_seen", "locked_out_since", usage.alias("usage"))
+
+
+def renewal_retention(subs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per application and month of term end: terms renewed on time, renewed
+    late and lost, with the value of all and of those kept.
+
+    A term's successor is the next one of the same client, application and plan
+    row.  Terms are numbered within these and joined with the number after
+    theirs, so a client with very many terms spreads over all tasks.
+    """
+    kind = ["client_id", "application_id", "device_plan_id"]
+    terms = subs.select("id", *kind, "start_date", "end_date", "price")
+    terms = stored(rank_rows(terms, [F.col("id").asc()], F.col("id"), "place", kind), "numbered-terms")
+    following = terms.select(*[F.col(c).alias(f"next_{c}") for c in kind], (F.col("place") - 1).alias("next_place"),
+                             F.col("start_date").alias("next_start"))
+    same = F.col("place") == F.col("next_place")
+    for c in kind:
+        same &= F.col(c).eqNullSafe(F.col(f"next_{c}"))
+    ended = terms.where(F.col("end_date") <= F.to_date(as_of_lit(as_of))).join(following, same, "left")
+    kept = F.col("next_place").isNotNull()
+    on_time = F.coalesce(F.col("next_start") <= F.col("end_date"), F.lit(False))
+    price = F.coalesce("price", F.lit(0))
+    return ended.groupBy("application_id", F.trunc("end_date", "month").alias("end_month")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count(F.when(on_time, 1)).alias("on_time"),
+        F.count(F.when(kept & ~on_time, 1)).alias("late"), F.count(F.when(~kept, 1)).alias("lost"),
+        F.sum(price).cast("decimal(18,2)").alias("ended_value"),
+        F.sum(F.when(kept, price).otherwise(0)).cast("decimal(18,2)").alias("kept_value"))
+
+
+RENEWAL_RETENTION_SQL = """
+WITH t AS (
+  SELECT *, lead(id) OVER w AS next_id, lead(start_date) OVER w AS next_start FROM subscriptions
+  WINDOW w AS (PARTITION BY client_id, application_id, device_plan_id ORDER BY id)
+)
+SELECT application_id, CAST(date_trunc('month', end_date) AS DATE) AS end_month, count(*) AS ended,
+       count(*) FILTER (WHERE next_start <= end_date) AS on_time,
+       count(*) FILTER (WHERE next_id IS NOT NULL AND (next_start IS NULL OR next_start > end_date)) AS late,
+       count(*) FILTER (WHERE next_id IS NULL) AS lost,
+       CAST(sum(coalesce(price, 0)) AS DECIMAL(18,2)) AS ended_value,
+       CAST(coalesce(sum(price) FILTER (WHERE next_id IS NOT NULL), 0) AS DECIMAL(18,2)) AS kept_value
+FROM t WHERE end_date <= DATE '2026-06-15' GROUP BY ALL
+"""
+
 PAYMENT_FUNNEL_SQL = """
 SELECT CAST(created_at AS DATE) AS day, count(*) AS attempts,
        count(*) FILTER (WHERE status = 'paid') AS paid, count(*) FILTER (WHERE status = 'expired') AS expired,
@@ -154,3 +221,16 @@ def licence_usage_job(spark, root, as_of=DEFAULT_AS_OF):
 
     t = Tables(spark, root)
     return licence_usage(t.device_assignment, t.subscriptions, as_of)
+
+
+def device_usage_job(spark, root, as_of=DEFAULT_AS_OF):
+    from tollgate.sources import Tables
+
+    t = Tables(spark, root)
+    return device_usage(t.access_requests, t.devices_table, t.device_assignment, t.device_plan_devices, t.subscriptions, as_of)
+
+
+def renewal_retention_job(spark, root, as_of=DEFAULT_AS_OF):
+    from tollgate.sources import Tables
+
+    return renewal_retention(Tables(spark, root).subscriptions, as_of)

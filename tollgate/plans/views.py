@@ -253,6 +253,37 @@ def split_plan_candidates(plans, candidates: DataFrame) -> DataFrame:
                     F.when(F.col("__present"), F.lit("present")).otherwise(F.lit("new")).alias("status"))
 
 
+def requested_lookups(requests: DataFrame, subs, clients, apps, plans, assignments, devices, payments) -> DataFrame:
+    """Answer ``requests`` (``lookup``, ``requested_id``), all of one lookup at a time.
+
+    ``lookup`` names one of four lists: ``subscriptions_by_client``,
+    ``assignments_by_client``, ``subscriptions_by_application`` or
+    ``payment_history``; the id is that of a client, an application or a
+    subscription.  One row per row of the list, with its place and the list's
+    length; an empty list gives one row without ``row_id``.
+    """
+    asked = requests.select("lookup", "requested_id").distinct()
+
+    def rows(lookup: str, key: str, position: str, answer) -> DataFrame:
+        ids = asked.where(F.col("lookup") == lookup).select(F.col("requested_id").alias(key))
+        return answer(ids).select(F.lit(lookup).alias("lookup"), F.col(key).alias("requested_id"),
+                                  F.col("id").alias("row_id"), F.col(position).cast("long").alias("position"))
+
+    found = rows("subscriptions_by_client", "client_id", "position_in_client",
+                 lambda ids: subscriptions_by_client(subs, clients, apps, plans, ids))
+    found = found.union(rows("assignments_by_client", "client_id", "rank_in_client",
+                             lambda ids: assignments_by_client(assignments, devices, ids)))
+    found = found.union(rows("subscriptions_by_application", "application_id", "position_in_application",
+                             lambda ids: subscriptions_by_application(subs, clients, apps, plans, ids)))
+    found = found.union(rows("payment_history", "subscription_id", "position", lambda ids: payment_history(payments, ids)))
+    found = stored(found, "lookup-rows")
+    counts = found.groupBy("lookup", "requested_id").agg(F.count(F.lit(1)).alias("row_count"))
+    missed = asked.join(counts, ["lookup", "requested_id"], "left_anti").select(
+        "lookup", "requested_id", F.lit(None).cast("long").alias("row_id"), F.lit(None).cast("long").alias("position"),
+        F.lit(0).cast("long").alias("row_count"))
+    return found.join(counts, ["lookup", "requested_id"]).union(missed)
+
+
 # DuckDB statements of the views, used to check them ------------------------
 
 _SUBS = ("s.id, s.client_id, s.application_id, s.device_plan_id, s.device_count, s.description, "
