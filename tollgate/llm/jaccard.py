@@ -170,11 +170,13 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         if comparisons <= room or comparisons > before / 2:
             break
         before = comparisons
-        meetings = meetings.join(small(sizes.select("token")), "token", "left_semi")  # the others stay within one group
+        # The other shingles stay within one group.
+        grouped = stored(grouped.join(small(sizes.select("token")), "token", "left_semi"), "open-meetings")
+        meetings = grouped.drop("root")
         # Copies with few changes have few rare shingles of their own before the shared ones: they lead first.
         row, rank = F.struct("node", "n", "sketch", "place", "root"), F.xxhash64("node", F.lit(turn))
         rank = F.struct("place", rank) if turn == 1 else rank
-        leaders = grouped.join(small(sizes.select("token")), "token", "left_semi").groupBy("token").agg(F.min_by(row, rank).alias("l"))
+        leaders = grouped.groupBy("token").agg(F.min_by(row, rank).alias("l"))
         meet = (F.col("m.token") == F.col("l.token")) & (F.col("m.root") != F.col("l.root")) & _possible("m", "l", percent)
         likeliest = grouped.alias("m").join(leaders.select("token", "l.*").alias("l"), meet).groupBy(F.col("m.node").alias("a")).agg(
             F.min_by("l.node", F.struct(_differing("m", "l"), F.col("l.node"))).alias("b")
