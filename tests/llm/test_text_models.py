@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,6 +58,32 @@ def test_domain_scores_prefer_what_reads_like_the_target(spark, sf01):
     assert mean[1] < mean[0]
 
 
+def test_domain_scores_count_every_word_and_pair_by_itself(spark):
+    from tollgate.llm.domainscore import SMOOTHING, score_domain
+
+    # Made-up words: so many distinct pairs that tables of a fixed size would mix them up.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 300_000, 20_000)) for _ in range(40)] + ["b a b a c", "A b", "", None]
+    rows = [*enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    target = {*range(0, 44, 2)}
+    got = {r.doc_id: r for r in score_domain(docs, docs.where("doc_id % 2 = 0")).collect()}
+    assert len(got) == len(rows) and got[42].score is None and got[43].n_words == 0
+
+    split = {i: (text or "").lower().split() for i, text in rows}
+    vocabulary = len({w for words in split.values() for w in words})
+    for column, chosen in (("target_loss", target), ("background_loss", {*split})):
+        alone = Counter(w for i in chosen for w in split[i])
+        contexts = Counter(w for i in chosen for w in ["", *split[i]][:-1] if split[i])
+        pairs, total = Counter(p for i in chosen for p in itertools.pairwise(["", *split[i]])), alone.total()
+        for i in (0, 1, 40, 41):
+            own, loss = i in chosen, 0.0
+            for v, w in itertools.pairwise(["", *split[i]]):
+                p = (alone[w] - own + 0.5) / (total - own + 0.5 * vocabulary)
+                loss -= np.log((pairs[v, w] - own + SMOOTHING * p) / (contexts[v] - own + SMOOTHING))
+            np.testing.assert_allclose(got[i][column], loss / len(split[i]))
+
+
 @pytest.mark.parametrize("page, text", [
     ("<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>a &lt;b&gt;&nbsp; c<b>d</b><p>e</article><footer>(c) us</footer>", "Title a <b> cd e"),
     ("<article><p>Text.</p><div class='ad'>Buy this now, it is very good</div><section id='comments'><p>nice</p></section></article>", "Text."),

@@ -1,13 +1,19 @@
 """Scoring documents by cross-entropy difference between two language models.
 
 One bigram model is learnt from target documents, one from all documents.  Both
-share one vocabulary, the hash slots of words and word pairs, and the same
+share one vocabulary, the distinct words of all documents, and the same
 smoothing.  A document's score is the mean over its words of the loss under the
 target model minus the loss under the background model: the lower, the more it
 reads like the target documents rather than like the corpus at large.
 
 Counts cover every word of every document.  A word that is scored is left out of
 the counts that score it, so documents gain nothing from having been counted.
+
+Every distinct word and word pair has counts of its own, so the models grow with
+the corpus and no machine holds them whole.  Documents are dealt to chunks and
+n-grams, known by 64-bit hashes, to ranges.  A chunk sends each of its distinct
+n-grams once to the n-gram's range, which adds up the counts of all chunks and
+sends the sums back.
 """
 
 from __future__ import annotations
@@ -19,34 +25,128 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.slotcounts import COUNTS, SlotCounts, collect_counts, slots
 from tollgate.llm.wordhash import ASCII_LOWER, NOT_SPACE, Hashes, mix, slices, spans
 from tollgate.llm.work import small
 
-WORD_BITS, PAIR_BITS = 20, 22
+#: Bytes of text in a chunk, and the least number of chunks.
+CHUNK_BYTES, LEAST_CHUNKS = 1 << 23, 64
 #: How many words the single-word model counts for in a pair's probability.
 SMOOTHING = 4.0
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _BEGIN = np.uint64(0x2545F4914F6CDD1D)
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, first word of each text, and the slots of words, words before them, and pairs."""
-    for row, data, offsets in slices(texts):
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes before all second bytes, which compresses well."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
+
+
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of texts, the number of words of each and the hashes of all."""
+    for _, data, offsets in slices(texts):
         data = ASCII_LOWER[data]
         starts, ends, first = spans(data, offsets, NOT_SPACE)
-        word = mix(Hashes(data).of(starts, ends))
-        before = np.r_[_BEGIN, word[:-1]][: len(word)]
-        before[first[:-1][first[:-1] < first[1:]]] = _BEGIN
-        yield row, first, slots(word, WORD_BITS), slots(before, WORD_BITS), slots(mix(before * _PAIR + word), PAIR_BITS)
+        yield np.diff(first), mix(Hashes(data).of(starts, ends))
+
+
+def _edges(hashes: np.ndarray, ranges: int) -> list[int]:
+    """Where each of ``ranges`` equal ranges begins among sorted hashes, and the end."""
+    begins = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
+    return [*np.searchsorted(hashes, begins).tolist(), len(hashes)]
+
+
+class Chunk:
+    """The words of some documents as places in ``hashes``, their sorted distinct n-grams."""
+
+    def __init__(self, docs: pa.Table):
+        found = [*_words(docs["text"].cast(pa.large_string()).combine_chunks())]
+        self.sizes, word = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.in_target = docs["target"].to_numpy()[self.text]
+        opening = np.flatnonzero(np.diff(self.text, prepend=-1))
+        before = np.r_[_BEGIN, word][:-1]
+        before[opening] = _BEGIN
+        self.hashes, at = np.unique(np.r_[_BEGIN, word, mix(before * _PAIR + word)], return_inverse=True)
+        self.word, self.before, self.pair = at[1 : len(word) + 1], at[: len(word)].copy(), at[len(word) + 1 :]
+        self.before[opening] = at[0]
+
+    def counts(self) -> np.ndarray:
+        """How often each n-gram occurs and has a word after it, in all documents and in the target."""
+        every, most = np.ones(len(self.text), bool), len(self.hashes)
+        return np.stack([
+            np.bincount(at, minlength=most)
+            for of in (every, self.in_target) for at in (np.r_[self.word[of], self.pair[of]], self.before[of])
+        ])
+
+    def loss(self, counts: np.ndarray, own: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """The mean loss of each document's words; ``own`` is 1 where the model has counted the word."""
+        seen, contexts = counts.astype(float)
+        alone = (seen[self.word] - own + 0.5) / (total - own + 0.5 * vocabulary)
+        loss = -np.log((seen[self.pair] - own + SMOOTHING * alone) / (contexts[self.before] - own + SMOOTHING))
+        return np.bincount(self.text, loss, len(self.sizes)) / np.maximum(self.sizes, 1)
+
+
+def corpus_size(docs: DataFrame, ranges: int) -> tuple[int, int, int]:
+    """Distinct words, words, and words in the target, of all ``docs`` (text, target)."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distinct, total, in_target = [np.empty(0, np.uint64)], 0, 0
+        for batch in batches:
+            sizes = [np.empty(0, np.int64)]
+            for counted, word in _words(batch.column(0)):
+                sizes.append(counted)
+                distinct.append(np.unique(word))
+            sizes = np.concatenate(sizes)
+            total += int(sizes.sum())
+            in_target += int(sizes[batch.column(1).to_numpy(zero_copy_only=False)].sum())
+        words = np.unique(np.concatenate(distinct))
+        edges = _edges(words, ranges)
+        for i in range(ranges if total else 0):
+            part = words[edges[i] : edges[i + 1]]
+            yield pa.RecordBatch.from_pylist(
+                [{"range": i, "words": part.tobytes(), "total": total * (i == 0), "in_target": in_target * (i == 0)}], _SIZES
+            )
+
+    def add_up(found: pa.Table) -> pa.Table:
+        words = np.unique(np.frombuffer(b"".join(found["words"].to_pylist()), np.uint64))
+        sums = {name: [sum(found[name].to_pylist())] for name in ("total", "in_target")}
+        return pa.table({"distinct": [len(words)]} | sums)
+
+    parts = docs.select("text", "target").mapInArrow(find, "range int, words binary, total long, in_target long")
+    sizes = parts.groupBy("range").applyInArrow(add_up, "distinct long, total long, in_target long")
+    return tuple(n or 0 for n in sizes.agg(F.sum("distinct"), F.sum("total"), F.sum("in_target")).first())
 
 
-def _losses(counts: tuple[np.ndarray, ...], own: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """The loss of each word; ``own`` is 1 where the model has counted it."""
-    words, contexts, pairs, total = counts
-    alone = (np.maximum(words[word] - own, 0) + 0.5) / (np.maximum(total - own, 0) + 0.5 * len(words))
-    seen = np.maximum(pairs[pair] - own, 0)
-    return -np.log((seen + SMOOTHING * alone) / (np.maximum(contexts[before] - own, seen) + SMOOTHING))
+_SIZES = pa.schema({"range": pa.int32(), "words": pa.binary(), "total": pa.int64(), "in_target": pa.int64()})
+_COUNTS = pa.schema({"chunk": pa.int32(), "range": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()})
+_SUMS = pa.schema({"chunk": pa.int32(), "range": pa.int32(), "counts": pa.binary()})
+
+
+def count_chunk(docs: pa.Table, ranges: int) -> pa.Table:
+    """A chunk's distinct n-grams and their counts in it, a row per range."""
+    chunk = Chunk(docs)
+    counts, edges, number = chunk.counts(), _edges(chunk.hashes, ranges), docs["chunk"][0].as_py()
+    filled = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+    return pa.table([
+        [number] * len(filled), [i for i, _, _ in filled],
+        [_pack(np.diff(chunk.hashes[a:b], prepend=np.uint64(0))) for _, a, b in filled],
+        [_pack(counts[:, a:b].ravel()) for _, a, b in filled],
+    ], schema=_COUNTS)
+
+
+def sum_range(found: pa.Table) -> pa.Table:
+    """For each chunk the counts that its n-grams of one range have in all chunks."""
+    hashes = [np.cumsum(_unpack(x), dtype=np.uint64) for x in found["hashes"]]
+    _, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    counts = np.hstack([_unpack(x).reshape(4, -1) for x in found["counts"]])
+    sums = np.stack([np.bincount(at, x)[at].astype(np.uint64) for x in counts])
+    ends = np.cumsum([len(x) for x in hashes])
+    packed = [_pack(x.ravel()) for x in np.split(sums, ends[:-1], 1)]
+    return pa.table([found["chunk"], found["range"], pa.array(packed, pa.binary())], schema=_SUMS)
 
 
 def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -58,41 +158,25 @@ def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
     as often as they occur.
     """
     chosen = small(target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True)))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id", "left")
     marked = marked.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    bits = [WORD_BITS, WORD_BITS, PAIR_BITS] * 2  # words, contexts and pairs, of all documents and of the target
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = SlotCounts(bits)
-        for batch in batches:
-            wanted = batch.column(2).to_numpy(zero_copy_only=False)
-            for row, first, *found in _tokens(batch.column(1)):
-                in_target = np.repeat(wanted[row : row + len(first) - 1], np.diff(first))
-                for i, at in enumerate(found):
-                    counts.add(i, at)
-                    counts.add(i + 3, at[in_target])
-        yield from counts.rows()
-
-    tables = collect_counts(marked.mapInArrow(count, COUNTS), bits)
-    shipped = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everything, target = ((*shipped.value[i : i + 3], float(shipped.value[i].sum(dtype=float))) for i in (0, 3))
-        for batch in batches:
-            sizes, losses = np.zeros(len(batch), np.int64), np.zeros((2, len(batch)))
-            wanted = batch.column(2).to_numpy(zero_copy_only=False)
-            for row, first, *found in _tokens(batch.column(1)):
-                rows, counted = slice(row, row + len(first) - 1), np.diff(first)
-                sizes[rows] = counted
-                own = np.repeat(wanted[rows].astype(float), counted)
-                for i, (model, mine) in enumerate(((target, own), (everything, np.ones(len(own))))):
-                    running = np.r_[0, np.cumsum(_losses(model, mine, *found))]
-                    losses[i, rows] = running[first[1:]] - running[first[:-1]]
-            mean, empty = losses / np.maximum(sizes, 1), sizes == 0
-            columns = [pa.array(x, mask=empty) for x in (*mean, mean[0] - mean[1])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), *columns], names=["doc_id", "n_words", "target_loss", "background_loss", "score"]
-            )
-
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    chunks = max(LEAST_CHUNKS, -(-size // CHUNK_BYTES))
+    vocabulary, total, target_total = corpus_size(marked, chunks)
+
+    def score(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        chunk = Chunk(docs)
+        counts = np.hstack([_unpack(x).reshape(4, -1) for x in sums.sort_by("range")["counts"]])
+        mean = (
+            chunk.loss(counts[2:], chunk.in_target.astype(float), target_total, vocabulary),
+            chunk.loss(counts[:2], np.ones(len(chunk.text)), total, vocabulary),
+        )
+        columns = [pa.array(x, mask=chunk.sizes == 0) for x in (*mean, mean[0] - mean[1])]
+        return pa.table([docs["doc_id"], pa.array(chunk.sizes), *columns], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    placed = marked.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")).groupBy("chunk")
+    counts = placed.applyInArrow(lambda docs: count_chunk(docs, chunks), "chunk int, range int, hashes binary, counts binary")
+    sums = counts.groupBy("range").applyInArrow(sum_range, "chunk int, range int, counts binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return marked.mapInArrow(score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    scores = f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
+    return placed.cogroup(sums.groupBy("chunk")).applyInArrow(score, scores)
