@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollgate.llm import queries as Q
-from tollgate.llm.pieces import Pieces, forward
+from tollgate.llm.pieces import Pieces, forward, read_pieces
 from tollgate.llm.tokencounts import TokenCounter
 
 
@@ -39,6 +39,14 @@ def test_token_count_is_that_of_the_likeliest_segmentation():
     assert counter.count(WORDS).tolist() == want
 
 
+def test_long_pieces_of_the_vocabulary_are_one_token():
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counter = TokenCounter(pieces)
+    words = sorted(f"▁{w}".encode() for w in ("information", "government", "experience", "development"))
+    assert counter.count(words).tolist() == [1] * 4
+    assert counter._pieces.known == len(set(pieces)) and counter._loss[-2] > counter._loss[counter._pieces.known - 1] + 3
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     truth = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "lang")
     held = Q.document_languages(spark, sf01).where("held_out").join(truth, "doc_id")

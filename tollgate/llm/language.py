@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.pieces import LONGEST_PIECE, WORD_MARK, Pieces, cut_long, forward, joined, read_pieces
+from tollgate.llm.pieces import WORD_MARK, Pieces, cut_long, forward, joined, read_pieces
 from tollgate.llm.wordhash import LETTERS, Hashes, Memo, slices, spans
 from tollgate.llm.work import share
 
@@ -45,7 +45,7 @@ def fit_pieces(words: list[bytes], counts: np.ndarray, pieces: Pieces, rounds: i
     found = {}  # piece rows by end and size, for the words that reach that far
     for stop in range(1, width + 1):
         reach = np.flatnonzero(lengths >= stop)
-        for size in range(1, min(stop, LONGEST_PIECE) + 1):
+        for size in (s for s in pieces.sizes if s <= stop):
             row = pieces.rows(hashes.of(begin[reach] + stop - size, begin[reach] + stop))
             known = row < len(pieces)
             found[stop, size] = reach[known], row[known]

@@ -16,7 +16,6 @@ from tollgate.llm.wordhash import Hashes
 
 #: Longer words are scored as neighbouring parts of this many bytes.
 LONGEST_WORD = 32
-LONGEST_PIECE = 12
 WORD_MARK = "▁"
 
 
@@ -33,8 +32,11 @@ class Pieces:
     """Finds pieces by hash.  Every single byte is a piece too, so any word can be cut."""
 
     def __init__(self, pieces: list[bytes]):
-        known = dict.fromkeys(p for p in pieces if 0 < len(p) <= LONGEST_PIECE)
+        known = dict.fromkeys(p for p in pieces if p)
+        self.known = len(known)
         self.texts = [*known, *(b for b in (bytes([i]) for i in range(256)) if b not in known)]
+        #: The lengths that pieces have, in bytes.
+        self.sizes = sorted({len(p) for p in self.texts})
         data, starts, ends = joined(self.texts)
         hashes = Hashes(data).of(starts, ends)
         self._row = np.argsort(hashes)
@@ -93,11 +95,14 @@ def forward(words: list[bytes], pieces: Pieces, start: np.ndarray, extend, merge
     out = np.repeat(start[None, :], len(words), 0)
     for depth, reach, nodes, passing in levels:
         value = None
-        for size in range(1, min(depth, LONGEST_PIECE) + 1):
+        for size in (s for s in pieces.sizes if s <= depth):
             cut = begin[passing] + depth - size
             row = pieces.rows(hashes.of(cut, cut + size))
-            way = extend(values[depth - size][node[depth - size][passing]], row)
-            value = way if value is None else merge(value, way)
+            if value is None:  # single bytes, which are all pieces
+                value = extend(values[depth - size][node[depth - size][passing]], row)
+            elif len(hit := np.flatnonzero(row < len(pieces))):
+                way = extend(values[depth - size][node[depth - size][passing[hit]]], row[hit])
+                value[hit] = merge(value[hit], way)
         place = np.zeros(len(words), np.int64)
         place[reach] = nodes
         node.append(place)

@@ -29,7 +29,7 @@ class TokenCounter:
     def __init__(self, pieces: list[str]):
         self._pieces = Pieces([p.encode() for p in pieces])
         rank = np.arange(len(self._pieces)) + 2.0
-        rank[len(set(pieces)) :] = len(self._pieces) * 50.0  # bytes that are no pieces of their own
+        rank[self._pieces.known :] = len(self._pieces) * 50.0  # bytes that are no pieces of their own
         self._loss = np.r_[np.log(rank) + np.log(np.log(len(rank))), np.inf]
 
     def _extend(self, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
