@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm import queries as Q
 from tollgate.llm.pieces import Pieces, forward, read_pieces
-from tollgate.llm.tokencounts import TokenCounter
+from tollgate.llm.tokencounts import TokenCounter, count_tokens
 
 
 def _segmentations(word):
@@ -47,6 +47,23 @@ def test_long_pieces_of_the_vocabulary_are_one_token():
     assert counter._pieces.known == len(set(pieces)) and counter._loss[-2] > counter._loss[counter._pieces.known - 1] + 3
 
 
+@pytest.mark.parametrize("times", [3, 30, 20_000])
+def test_a_long_word_is_one_pretoken_and_never_cut(spark, times):
+    # Made-up words without spaces.
+    texts = ["internationalgovernment" * times, "東京都の情報" * times]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    got = count_tokens(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), model).collect()
+    counter = TokenCounter(read_pieces(model))
+    loss = dict(zip(counter._pieces.texts, counter._loss.tolist(), strict=False))
+    for row in got:
+        word = f"▁{texts[row.doc_id]}".encode()
+        best = [(0.0, 0)]
+        for stop in range(1, len(word) + 1):
+            ways = ((best[at], loss.get(word[at:stop])) for at in range(max(0, stop - 48), stop))
+            best.append(min((before + more, n + 1) for (before, n), more in ways if more is not None))
+        assert (row.n_pretokens, row.n_tokens) == (1, best[-1][1])
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     truth = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "lang")
     held = Q.document_languages(spark, sf01).where("held_out").join(truth, "doc_id")

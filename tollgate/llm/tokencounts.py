@@ -3,8 +3,9 @@
 A text's pre-tokens are its white-space separated words, each with a word mark
 before it.  The distinct pre-tokens of a batch go into a trie.  A forward pass
 finds the likeliest segmentation of every prefix once, however many pre-tokens
-share it, and stores the number of tokens where a pre-token ends.  A text's
-count is the sum over its words.
+share it, and stores the number of tokens where a pre-token ends.  Long
+pre-tokens share little; each gets a pass of its own that remembers only as many
+bytes as the longest piece has.  A text's count is the sum over its words.
 
 Piece probabilities follow the vocabulary's own order by Zipf's law: the n-th
 piece has probability proportional to 1 / (n + 1).  Characters outside the
@@ -19,10 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tollgate.llm.pieces import WORD_MARK, Pieces, cut_long, forward, read_pieces
+from tollgate.llm.pieces import WORD_MARK, Pieces, forward, read_pieces
 from tollgate.llm.wordhash import NOT_SPACE, Hashes, Memo, slices, spans
 
 
+#: Pre-tokens of up to so many bytes share a trie with others of the same step.
+TRIE_BYTES = (32, 256)
+BLOCK_BYTES = 1 << 16
+
+
 class TokenCounter:
     """Counts the tokens of distinct pre-tokens."""
 
@@ -41,14 +47,48 @@ class TokenCounter:
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """Tokens of each word; words are distinct and in byte order."""
-        return forward(words, self._pieces, np.zeros(2), self._extend, self._likelier)[:, 1].astype(np.int64)
+        lengths, out = np.array([len(w) for w in words]), np.empty(len(words), np.int64)
+        step = np.searchsorted(TRIE_BYTES, lengths)
+        for i in range(len(TRIE_BYTES)):
+            at = np.flatnonzero(step == i)
+            if len(at):
+                out[at] = forward([words[j] for j in at], self._pieces, np.zeros(2), self._extend, self._likelier)[:, 1]
+        for j in np.flatnonzero(step == len(TRIE_BYTES)):
+            out[j] = self._count_long(words[j])
+        return out
+
+    def _count_long(self, word: bytes) -> int:
+        """Tokens of one word of any length."""
+        longest = self._pieces.sizes[-1]
+        best = [(0.0, 0)]  # loss and tokens of the prefixes that a piece can still follow
+        for first in range(1, len(word) + 1, BLOCK_BYTES):
+            last = min(first + BLOCK_BYTES, len(word) + 1)
+            begin = max(0, first - longest)
+            hashes, found = Hashes(np.frombuffer(word[begin : last - 1], np.uint8)), []
+            for size in self._pieces.sizes:
+                stops = np.arange(max(first, size), last)
+                rows = self._pieces.rows(hashes.of(stops - size - begin, stops - begin))
+                hit = np.flatnonzero(rows < len(self._pieces))
+                found.append((stops[hit], np.full(len(hit), size), self._loss[rows[hit]]))
+            stops, sizes, losses = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(stops, kind="stable")
+            start = first - len(best)  # the prefix length that best begins with
+            for stop, size, loss in zip(stops[order].tolist(), sizes[order].tolist(), losses[order].tolist(), strict=True):
+                before, tokens = best[stop - size - start]
+                way = (before + loss, tokens + 1)
+                if stop - start == len(best):
+                    best.append(way)
+                elif way < best[-1]:
+                    best[-1] = way
+            best = best[-longest:]
+        return best[-1][1]
 
 
 def count_tokens(docs: DataFrame, model_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_pretokens`` and ``n_tokens`` (longs) for every row of ``docs``.
 
     Null and empty texts have 0 of both.  Repeated rows stay repeated, other
-    columns are left out.  Words of over 32 bytes are counted in parts of 32.
+    columns are left out.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
     mark = WORD_MARK.encode()
@@ -58,7 +98,7 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", key: str
         for batch in batches:
             totals, sizes = [], []
             for _, data, offsets in slices(batch.column(1)):
-                starts, ends, first = cut_long(*spans(data, offsets, NOT_SPACE))
+                starts, ends, first = spans(data, offsets, NOT_SPACE)
                 hashes, at, word = np.unique(Hashes(data).of(starts, ends), return_index=True, return_inverse=True)
 
                 def compute(missing, data=data, begin=starts[at], end=ends[at]) -> list[bytes]:
