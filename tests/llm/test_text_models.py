@@ -109,10 +109,17 @@ def test_domain_scores_count_every_word_and_pair_by_itself(spark):
             np.testing.assert_allclose(got[i][column], loss / len(split[i]))
 
 
+LONG = " ".join(["The bridge was closed for repairs until spring."] * 6)
+
+
 @pytest.mark.parametrize("page, text", [
     ("<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>a &lt;b&gt;&nbsp; c<b>d</b><p>e</article><footer>(c) us</footer>", "Title a <b> cd e"),
     ("<article><p>Text.</p><div class='ad'>Buy this now, it is very good</div><section id='comments'><p>nice</p></section></article>", "Text."),
     ("<p title='a>b'>q</p><script>if (a < b) '</p>'</script>r", "q r"),
+    (f"<div class='content with-sidebar'><p>{LONG}</p><div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3>More</h3><p>A short teaser.</p></article>", f"{LONG} {LONG}"),
+    (f"<div><a href=/>Home</a></div><div>Since 1990</div><div><a href=/b>Shop</a></div><p>{LONG}</p><p>Yes.</p><p>{LONG}</p>", f"{LONG} Yes. {LONG}"),
+    (f"<div><a href=/>Home</a></div><p>{LONG}</p><div><a href=/b>Shop</a></div>", LONG),
     ("plain", "plain"), ("", ""), (None, ""), ("<a \"" * 20000, None),
 ])
 def test_main_text(spark, page, text):

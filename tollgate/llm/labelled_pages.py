@@ -42,4 +42,16 @@ PAGES = [
     # A list and a table with links inside the text.
     f"<ul>{_links(8, 2)}</ul><article><p data-main>{_text(10)} <a href=/x>{_text(4)}</a> {_text(15)}</p>"
     f"<ul><li data-main>{_text(6)}</li><li data-main><a href=/y>{_text(3)}</a></li></ul>{_paragraphs(25)}</article>",
+    # Layout wrappers named after what stands beside the text.
+    f"<div class='content with-sidebar'><h1 data-main>{_text(6)}</h1>{_paragraphs(60, 4, 90)}<div class=sidebar><p>{_text(30)}</p></div></div>",
+    # Teasers in articles beside a text that is in none.
+    f"<div><h1 data-main>{_text(8)}</h1>{_paragraphs(70, 3, 110, 45)}</div><article><h3>{_text(5)}</h3><p>{_text(18)}</p></article>"
+    f"<article><h3>{_text(4)}</h3><p>{_text(26)}</p></article>",
+    # Furniture without any mark: short blocks among links and other short blocks.
+    f"<div>{_text(3)}</div><div><a href=/>{_text(2)}</a></div><div>{_text(4)}</div><div><a href=/b>{_text(3)}</a></div>"
+    f"<div><h1 data-main>{_text(6)}</h1>{_paragraphs(50, 3, 75, 6, 40)}</div>"
+    f"<div><a href=/c>{_text(4)}</a></div><div>{_text(5)}</div><div><a href=/d>{_text(2)}</a></div><div>{_text(7)}</div><div><a href=/e>{_text(2)}</a></div>",
+    # One paragraph between links.
+    f"<ul>{_links(4, 2)}</ul><p data-main>{_text(80)}</p><ul>{_links(5, 2)}</ul>",
+    f"<div><a href=/>{_text(2)}</a></div><p data-main>{_text(25)}</p><div><a href=/f>{_text(3)}</a></div>",
 ]

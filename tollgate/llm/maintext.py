@@ -37,6 +37,10 @@ _NESTED = _FURNITURE | _ARTICLE | frozenset("div section ul ol dl table fieldset
 _BLOCKS = _NESTED | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre hr address figcaption summary legend body html center".split())
 
 
+#: Words from which on a block outside articles is surely more than a caption or a notice.
+LONG_BLOCK = 25
+
+
 @dataclass
 class Block:
     text: str
@@ -45,12 +49,15 @@ class Block:
     article: bool
     furniture: bool
     marked: bool
+    named: int  # the innermost element around it with a furniture-like name, 0 for none
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; unclosed and stray tags are tolerated."""
     out: list[Block] = []
-    open_: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # element, in article, in furniture, marked as main
+    # element, in article, in furniture, marked as main, innermost element with a furniture-like name
+    open_: list[tuple[str, bool, bool, bool, int]] = [("", False, False, False, 0)]
+    around = [0]  # for each element with such a name, the next one around it
     text: list[str] = []
     linked, in_link, marked, at = 0, False, False, 0
     nested: Counter[str] = Counter()
@@ -61,8 +68,8 @@ def blocks(html: str) -> list[Block]:
         words = " ".join(unescape("".join(text)).split())
         if words:
             count = words.count(" ") + 1
-            _, article, furniture, main = open_[-1]
-            out.append(Block(words, count, min(1.0, linked / count), article, furniture, main or marked))
+            _, article, furniture, main, named = open_[-1]
+            out.append(Block(words, count, min(1.0, linked / count), article, furniture, main or marked, named))
         text.clear()
         linked, marked = 0, False
 
@@ -102,29 +109,60 @@ def blocks(html: str) -> list[Block]:
                         break
             elif name in _NESTED:
                 hint = " ".join("".join(x) for x in _HINT.findall(attributes)).lower()
-                hinted = bool(hint) and bool(_FURNITURE_HINT.search(hint))
-                _, article, furniture, main = open_[-1]
+                _, article, furniture, main, named = open_[-1]
+                if hint and _FURNITURE_HINT.search(hint):
+                    around.append(named)
+                    named = len(around) - 1
                 article = article or name in _ARTICLE
                 if name == "header" and article:  # an article's own heading
-                    inside = furniture or hinted
+                    inside = furniture
                 elif name in _ARTICLE:
-                    inside = hinted or (furniture and article and open_[-1][1])
+                    inside = furniture and article and open_[-1][1]
                 else:
-                    inside = furniture or hinted or name in _FURNITURE
+                    inside = furniture or name in _FURNITURE
                 nested[name] += 1
-                open_.append((name, article, inside, main or "data-main" in attributes))
+                open_.append((name, article, inside, main or "data-main" in attributes, named))
             elif not closing:
                 marked = "data-main" in attributes
     end_block()
+    _rule_out_named(out, around)
     return out
 
 
+def _rule_out_named(page: list[Block], around: list[int]) -> None:
+    """Mark blocks in elements with furniture-like names as furniture.
+
+    Layout wrappers have such names too ("with-sidebar").  So while no text
+    would be left, the name of the outermost element with most text is ignored.
+    """
+    text = [0 if b.furniture or b.linked > 0.5 else b.words for b in page]
+    layout = 0
+    while True:
+        outermost = [0] * len(around)  # below the layout element; 0 where no name counts
+        for i in range(1, len(around)):
+            outermost[i] = 0 if i == layout else outermost[around[i]] or (i if around[i] == layout or not around[i] else 0)
+        held: Counter[int] = Counter()
+        for b, words in zip(page, text, strict=True):
+            held[outermost[b.named]] += words if b.article or words >= LONG_BLOCK else 0
+        largest = max(held, key=held.__getitem__, default=0)
+        if held[0] or not held[largest] or layout:
+            break
+        layout = largest
+    for b in page:
+        b.furniture = b.furniture or bool(outermost[b.named])
+
+
 def features(page: list[Block]) -> np.ndarray:
-    """A row per block: words and link density of it and its neighbours, then where it stands."""
+    """A row per block: words and link density of it and its neighbours, then where it stands.
+
+    The last number is the share of the page's text on the other side of its
+    articles' edges: large around an article, and in a teaser beside the text.
+    """
     words = np.array([0, *(b.words for b in page), 0], float)
     linked = np.array([0, *(b.linked for b in page), 0], float)
-    has_article = any(b.article and not b.furniture for b in page)
-    place = np.array([[b.article, b.furniture, has_article and not b.article] for b in page], float).reshape(-1, 3)
+    text = {side: sum(b.words * (1 - b.linked) for b in page if b.article == side and not b.furniture) for side in (True, False)}
+    across = {side: text[not side] / max(sum(text.values()), 1) if text[True] else 0.0 for side in text}
+    place = np.array([[b.article, b.furniture, across[b.article]] for b in page], float).reshape(-1, 3)
     near = [x[i : len(x) - 2 + i] for i in (1, 0, 2) for x in (words, linked)]
     return np.column_stack([*near, place])
 
