@@ -81,3 +81,10 @@ def test_defined_results(spark):
     assert sum(r.taken for r in rows) <= sum(r["size"] for r in rows)
     assert mix(docs.where("doc_id > 4"), plan).count() == sum(len(r.turns) for r in rows if r.doc_id and r.doc_id > 4)
     assert plan_mix(docs.limit(0)).count() == 0
+
+
+def test_words_are_found_whatever_letters_stand_around_them(spark):
+    text = "ΟΔΟΣ.ΑΘΗΝΑ"  # a capital sigma has two small forms, chosen by what follows
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = find_contamination(docs, spark.createDataFrame([(1, text)], "item_id long, text string")).first()
+    assert (row.n_words, row.n_hit, row["items"]) == (2, 2, ["1"])

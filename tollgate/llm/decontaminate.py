@@ -31,11 +31,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(plain, _BETWEEN), "")
 
 
-def folded_words(text: Column) -> Column:
-    """As :func:`words`, but quicker and fully lower-cased: words that are equal stay equal."""
-    return F.array_remove(F.split(F.lower(text.cast("string")), _BETWEEN), "")
-
-
 def item_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
     """Distinct windows of ``items`` (item_id, text): ``window`` and the ``items`` that hold it, as strings.
 
@@ -62,12 +57,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
         F.xxhash64("doc_id", "text").alias("print"),
     )
     windows = stored(item_windows(items, size), "item-windows")
-    wanted = windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
-    spoken = docs.select(F.explode(folded_words(F.col("text"))).alias("word"))
+    wanted = windows.select(F.explode("window").alias("word")).distinct()
+    spoken = docs.select(F.explode(words(F.col("text"))).alias("word"))
     counts = stored(spoken.join(wanted, "word").groupBy("word").count(), "word-counts")
 
     # The rarest word of each window, where it stands in it, and the window.
-    placed = windows.select("window", "items", F.posexplode("window").alias("at", "word")).withColumn("word", F.lower("word"))
+    placed = windows.select("window", "items", F.posexplode("window").alias("at", "word"))
     rarest = placed.join(counts, "word").groupBy("window").agg(
         F.min(F.struct("count", "word", "at")).alias("key"), F.count("*").alias("known"), F.first("items").alias("items")
     )
@@ -77,7 +72,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
         .agg(F.collect_list(F.struct("window", F.col("key.at").alias("at"), "items")).alias("windows")),
         "rarest-words",
     )
-    places = docs.select("doc", "print", F.posexplode(folded_words(F.col("text"))).alias("place", "word"))
+    places = docs.select("doc", "print", F.posexplode(words(F.col("text"))).alias("place", "word"))
     found = stored(places.join(keys.select("word"), "word"), "candidates")
     by_doc = found.groupBy("doc", "print").agg(F.collect_set(F.struct("place", "word")).alias("places"))
     if found.count() <= BROADCAST_ROWS:
