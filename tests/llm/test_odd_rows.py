@@ -13,6 +13,7 @@ from tollgate.llm.mixing import mix, plan_mix
 from tollgate.llm.quality import fit_quality, score_quality
 from tollgate.llm.tokencounts import count_tokens
 from tollgate.llm.tokenfiles import read_token_files, write_token_files
+from tollgate.llm.toxicity import fit_toxicity, score_toxicity
 from tollgate.session import new_run_dir
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -42,6 +43,11 @@ def _quality(docs):
     return score_quality(docs, fit_quality(docs, labels))
 
 
+def _toxicity(docs):
+    labels = docs.where("doc_id IN (1, 5, 7)").select("doc_id", (F.col("doc_id") == 1).cast("int").alias("toxic")).distinct()
+    return score_toxicity(docs, fit_toxicity(docs, labels))
+
+
 def _token_files(docs):
     folder = new_run_dir(docs.sparkSession, "test-tokens")
     write_token_files(docs, folder, BYTES, end_id=2)
@@ -54,7 +60,7 @@ def _contamination(docs):
 
 
 @pytest.mark.parametrize("operator", [
-    _languages, _quality, _token_files, _contamination, link_documents,
+    _languages, _quality, _toxicity, _token_files, _contamination, link_documents,
     lambda docs: count_tokens(docs, PIECES), lambda docs: score_domain(docs, docs.where("doc_id = 1")),
 ])
 def test_one_result_per_row(docs, operator):

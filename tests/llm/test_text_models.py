@@ -2,15 +2,23 @@
 
 import itertools
 import os
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tollgate.llm import queries as Q
 from tollgate.llm.pieces import Pieces, forward, read_pieces
 from tollgate.llm.tokencounts import TokenCounter, count_tokens
+from tollgate.llm.toxicity import TERMS, FactorizationMachine, evidence, terms
+
+
+@pytest.fixture(scope="session")
+def sf1():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 def _segmentations(word):
@@ -77,6 +85,39 @@ def test_quality_of_held_out_documents(spark, sf01):
     assert len(right) == 2 and all(r.right > 0.9 for r in right)
 
 
+def test_toxicity_of_held_out_documents(spark, sf1):
+    truth = spark.read.parquet(os.path.join(sf1, "labels.parquet")).where("toxic IS NOT NULL")
+    held = Q.toxicity_scores(spark, sf1).where("held_out").join(truth, "doc_id")
+    right = dict(held.groupBy("toxic").agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).collect())
+    assert right[0] > 0.99 and right[1] > 0.8
+
+
+def test_toxicity_of_words_that_only_count_together():
+    """Two words are harmless alone; made-up texts have one, the other, both or neither."""
+    pick, texts, labels = random.Random(3), [], []
+    for _ in range(900):
+        has = pick.random() < 0.5, pick.random() < 0.5
+        words = [f"w{pick.randrange(300)}" for _ in range(20)] + [w for w, there in zip(("mob", "islanders"), has, strict=True) if there]
+        texts.append(" ".join(pick.sample(words, len(words))))
+        labels.append(int(all(has)))
+    found, labels = list(terms(pa.array(texts))), np.array(labels)
+    model = FactorizationMachine(evidence(found[:700], labels[:700]))
+    for _ in range(5):
+        for at, label in zip(found[:700], labels[:700], strict=True):
+            model.learn(at, label)
+    right = np.array([(model.score(at) >= 0.5) == label for at, label in zip(found[700:], labels[700:], strict=True)])
+    assert right.mean() > 0.97
+
+
+def test_pairs_are_summed_like_one_by_one():
+    rng, at = np.random.default_rng(1), np.array([3, 5, 900])
+    model = FactorizationMachine(rng.normal(size=TERMS), rng.normal(size=(TERMS + 1, 5)))
+    value = model.evidence[at] / np.sqrt(1 + (model.evidence[at] ** 2).sum())
+    w = model.weights[at]
+    pairs = sum(w[i, 1:] @ w[j, 1:] * value[i] * value[j] for i, j in itertools.combinations(range(3), 2))
+    np.testing.assert_allclose(model.score(at), 1 / (1 + np.exp(-(model.weights[-1, 0] + w[:, 0] @ value + pairs))))
+
+
 def test_domain_scores_prefer_what_reads_like_the_target(spark, sf01):
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet"))
     mean = dict(Q.domain_scores(spark, sf01).join(labels, "doc_id").groupBy("quality").agg(F.avg("score")).collect())

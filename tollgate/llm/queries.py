@@ -22,6 +22,8 @@ from tollgate.llm.nearest import nearest
 from tollgate.llm.quality import fit_quality, score_quality
 from tollgate.llm.tokencounts import count_tokens
 from tollgate.llm.tokenfiles import read_token_files, write_token_files
+from tollgate.llm.toxicity import fit_toxicity, score_toxicity
+from tollgate.llm.whitening import whiten
 from tollgate.session import new_run_dir
 
 
@@ -98,3 +100,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, root, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is; a fifth of them is held out from learning."""
+    docs, held_out = _table(spark, root, "documents").select("doc_id", "text"), fold(5) == 0
+    model = fit_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0)
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whiten(_table(spark, root, "embeddings"), components=4)
