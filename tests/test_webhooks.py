@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from sequential_model import Books, assert_tables_match
 from sequential_model import settle_webhooks as model_settle
 from tollgate.compare import diff
 from tollgate.functions import hmac_sha256_hex
@@ -18,10 +19,6 @@ from tollgate.sources import Tables
 SECRET = W.DEFAULT_WEBHOOK_SECRET
 
 
-def _pdf(df):
-    return df.toPandas()
-
-
 @pytest.mark.parametrize("key", ["k", "x" * 64, "long-key-" * 20, "ключ"])
 def test_hmac_matches_python(spark, key):
     msgs = ["", "hello", "héllo wörld ✓", "{\n  \"a\": 1\n}"]
@@ -43,20 +40,18 @@ def test_verify_without_secret_rejects_everything(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_settle_matches_sequential_model(spark, name):
-    root = sf_dir(name)
-    t = Tables(spark, root)
-    want = model_settle(_pdf(t.webhook_events), _pdf(t.payments), _pdf(t.subscriptions),
-                        _pdf(t.payment_transactions), SECRET)
-    s = W.settle(t.webhook_events, t.payments, t.subscriptions, t.payment_transactions, SECRET)
-    cols = [c for c in want.columns if c != "new_subscription_id"]
-    got = s.outcomes.select(*cols, "new_subscription_id")
-    problem = diff(cols, want.to_dict("records"), cols, [r.asDict() for r in got.collect()])
+def test_settle_matches_sequential_model(spark, tmp_path, name):
+    t = Tables(spark, sf_dir(name))
+    books = Books(t.payments, t.subscriptions, t.payment_transactions)
+    want = model_settle(t.webhook_events, books, SECRET)
+    out = str(tmp_path / "out")
+    cols = [c for c in want[0] if c != "new_subscription_id"]
+    got = W.settle_webhooks_job(spark, sf_dir(name), out_dir=out).select(*cols).collect()
+    problem = diff(cols, want, cols, [r.asDict() for r in got])
     assert problem is None, problem
-    # Fresh ids: above every existing id, unique and rising with seq.
-    ids = [r.new_subscription_id for r in got.where(F.col("new_subscription_id").isNotNull()).orderBy("seq").collect()]
-    top = t.subscriptions.agg(F.max("id")).first()[0]
-    assert all(i > top for i in ids) and ids == sorted(ids) and len(set(ids)) == len(ids)
+    written = {n: spark.read.parquet(f"{out}/{n}") for n in ("payments", "subscriptions", "payment_transactions", "payment_links_audit")}
+    written["payment_transactions"] = t.payment_transactions.unionByName(written["payment_transactions"])
+    assert_tables_match(books, written)
 
 
 def test_replayed_feed_changes_nothing(spark, sf001):
@@ -92,6 +87,8 @@ def test_odd_bodies_are_routed(spark):
         '{"event":"payment_link.paid","payload":{"payment_li': "broken",
         _body("payment_link.paid") + " x": "broken", "{'event':'payment_link.paid'}": "broken", "{}][{}": "broken", "{}}{": "broken",
         "": "broken", "[]": "ignored", "{}": "ignored", _body("payment_link.paid"): "paid",
+        "[" + _body("payment_link.paid", "in a list") + "]": "ignored", '{"event":NaN}': "broken", " 7": "ignored",
+        '{"event":"order.paid",' + _body("payment_link.cancelled")[1:]: "cancelled", '{"event":{"event":"payment_link.expired"}}': "ignored",
     }
     events = spark.createDataFrame(_signed([(i, b, False) for i, b in enumerate(bodies)]), TABLES["webhook_events"])
     got = {r.body: r for r in W.route_webhooks(W.verify_webhooks(events)).collect()}
@@ -99,6 +96,14 @@ def test_odd_bodies_are_routed(spark):
     assert [r.link_id for r in got.values() if r.route == "expired"] == ["plink_1"]
 
 
+def test_amounts_are_read_as_numbers(spark):
+    amounts = {"100": 100, "1e4": 10000, "2500.0": 2500, "12.5": None, '"300"': 300, '"x"': None, "null": None, "[]": None, "1e99": None}
+    bodies = [_body("payment_link.paid").replace('"amount": 100', f'"amount": 5, "amount": {a}') for a in amounts]
+    events = spark.createDataFrame(_signed([(i, b, False) for i, b in enumerate(bodies)]), TABLES["webhook_events"])
+    got = W.route_webhooks(W.verify_webhooks(events)).orderBy("seq").collect()
+    assert [(r.route, r.amount_paise) for r in got] == [("paid", a) for a in amounts.values()]
+
+
 def test_huge_amounts_stop_nothing(spark, sf001):
     t = Tables(spark, sf001)
     link = t.payments.where("razorpay_payment_link_id LIKE 'plink_%' AND subscription_id IS NOT NULL").join(

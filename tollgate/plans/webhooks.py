@@ -42,6 +42,11 @@ PAID_EVENT = "payment_link.paid"
 EXPIRED_EVENT = "payment_link.expired"
 CANCELLED_EVENT = "payment_link.cancelled"
 
+# The fields that settlement reads from a delivery's body.
+EVENT_BODY = ("event string, payload struct<payment_link: struct<entity: struct<id: string>>, "
+              "payment: struct<entity: struct<id: string, amount: string>>>")
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Audit reasons written when a link closes.
 EXPIRED_REASON = "Link expiry time reached"
 CANCELLED_REASON = "Link cancelled by merchant or user"
@@ -69,19 +74,20 @@ def route_webhooks(verified: DataFrame) -> DataFrame:
     where the body has another shape than expected, are NULL.
     """
     # The parser ignores text behind the first value.  Only a body that is one
-    # whole value parses both as the element of a list and as a field.
-    x = verified.withColumn("__j", F.when(
-        F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull(),
-        F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))))
-
-    def field(path: str):
-        return F.try_variant_get("__j", f"$.body.{path}", "string")
-
-    ev = field("event")
-    link = field("payload.payment_link.entity.id")
-    pay = field("payload.payment.entity.id")
-    amount = field("payload.payment.entity.amount").try_cast(LongType())
-    route = (F.when(F.col("__j").isNull(), F.lit("broken"))
+    # whole value is a list's only element as well as a field.
+    as_list = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", STANDARD_JSON)
+    as_field = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "map<string,string>", STANDARD_JSON)
+    is_json = (F.size(as_list) == 1) & as_field.isNotNull()
+    # Of members with the same name the last counts.
+    read = F.when(F.col("body").rlike(r"^[ \t\r\n]*\{"), F.from_json("body", EVENT_BODY))
+    x = verified.withColumn("__valid", F.coalesce(is_json, F.lit(False))).withColumn("__j", F.when(F.col("__valid"), read))
+
+    ev = F.col("__j.event")
+    link = F.col("__j.payload.payment_link.entity.id")
+    pay = F.col("__j.payload.payment.entity.id")
+    number = F.col("__j.payload.payment.entity.amount").try_cast("decimal(38,6)")  # 1e4 is a number, too
+    amount = F.when(number == F.floor(number), number.try_cast(LongType()))
+    route = (F.when(~F.col("__valid"), F.lit("broken"))
              .when((ev == PAID_EVENT) & link.isNotNull() & pay.isNotNull(), F.lit("paid"))
              .when(ev == EXPIRED_EVENT, F.lit("expired"))
              .when(ev == CANCELLED_EVENT, F.lit("cancelled"))
@@ -164,8 +170,8 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     e = routed.join(matched.select("seq", "payment_row_id", "subscription_id"), "seq", "left").join(accepted, "seq", "left")
     e = e.withColumn("__accepted", F.coalesce("__accepted", F.lit(False)))
     e = e.join(old_terms(subs), F.when(F.col("__accepted"), F.col("subscription_id")) == F.col("o_id"), "left")
-    # An amount too large for the column becomes NULL instead of stopping the job.
-    amount = F.when(F.col("__accepted"), (F.col("amount_paise").cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(12,2)"))
+    # An amount too large for a column becomes NULL instead of stopping the job.
+    amount = F.when(F.col("__accepted"), (F.col("amount_paise").cast("decimal(20,0)") / F.lit(100)).try_cast("decimal(14,2)"))
     e = e.select(
         "seq", "received_at", "verdict", "route", "link_id", "payment_id", "payment_row_id", "amount_paise",
         "subscription_id", "__accepted",
@@ -202,7 +208,7 @@ def settle(events: DataFrame, payments: DataFrame, subs: DataFrame, txns: DataFr
     tx = renew.select(
         "seq", F.col("payment_id").alias("transaction_id"), F.col("link_id").alias("order_id"),
         F.col("new_subscription_id").alias("subscription_id"), "client_id",
-        F.col("amount"), F.lit("INR").alias("currency"),
+        F.col("amount").try_cast("decimal(12,2)").alias("amount"), F.lit("INR").alias("currency"),
         F.lit("razorpay").alias("payment_method"), F.lit("paid").alias("status"),
         F.lit(None).cast("string").alias("payment_signature"), F.col("received_at").alias("paid_at"),
         F.col("received_at").alias("created_at"))
