@@ -45,6 +45,17 @@ def _with_bucket(d: DataFrame, key: str, bounds: str, out: str, buckets: int) ->
     return d
 
 
+def cut_ranges(df: DataFrame, bucket_key: Column, buckets: int) -> DataFrame:
+    """Add ``__bk``, the number of the range of ``bucket_key`` that a row is in:
+    ``buckets`` ranges of about equal size, then one for NULL."""
+    d = df.withColumn("__k", bucket_key.cast("double"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = d.agg(F.percentile_approx("__k", probs, max(10000, 4 * buckets)).alias("__b"))
+    d = _with_bucket(d.crossJoin(F.broadcast(bounds)), "__k", "__b", "__bi", buckets)
+    bucket = F.when(F.col("__k").isNull(), F.lit(buckets)).otherwise(F.coalesce(F.col("__bi"), F.lit(0)))
+    return d.withColumn("__bk", bucket.cast("int")).drop("__b", "__k", "__bi")
+
+
 def rank_rows(df: DataFrame, order: list[Column], bucket_key: Column, out: str = "position",
               partition_by: list[str] | tuple = (), buckets: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based row number in ``order`` (within ``partition_by``).
@@ -59,12 +70,7 @@ def rank_rows(df: DataFrame, order: list[Column], bucket_key: Column, out: str =
     if buckets & (buckets - 1):
         raise ValueError("buckets must be a power of two")
     pcols = list(partition_by)
-    d = df.withColumn("__k", bucket_key.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = d.agg(F.percentile_approx("__k", probs, max(10000, 4 * buckets)).alias("__b"))
-    d = _with_bucket(d.crossJoin(F.broadcast(bounds)), "__k", "__b", "__bi", buckets)
-    bucket = F.when(F.col("__k").isNull(), F.lit(buckets)).otherwise(F.coalesce(F.col("__bi"), F.lit(0)))
-    d = d.withColumn("__bk", bucket.cast("int")).drop("__b", "__k", "__bi")
+    d = cut_ranges(df, bucket_key, buckets)
     counts = d.groupBy(*pcols, "__bk").agg(F.count(F.lit(1)).alias("__n"))
     run = Window.partitionBy(*pcols).orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
     offs = counts.select(*[F.col(c).alias(f"__o_{c}") for c in pcols], F.col("__bk").alias("__o_bk"),
