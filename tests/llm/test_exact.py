@@ -106,6 +106,22 @@ def test_nearest_vectors(spark):
     assert nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_nearest_vectors_that_tie(spark):
+    """Few different inner products; also columns with clashing names."""
+    rng = np.random.default_rng(8)
+    matrix = rng.integers(0, 2, (700, 12)).astype(float)
+    ids = rng.permutation(700)
+    frame = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, matrix, strict=True)], "vec_id long, embedding array<double>")
+    frame = frame.selectExpr("*", "1 AS size", "2 AS shard", "3 AS score", "4 AS copy")
+    want = set()
+    for query, vector in zip(ids, matrix, strict=True):
+        if query % 20 == 0 and vector.any():
+            score, used = matrix @ vector, matrix.any(1)
+            order = [i for i in np.lexsort((ids, -score)) if ids[i] != query and used[i]][:20]
+            want |= {(int(query), n + 1, int(ids[i]), score[i]) for n, i in enumerate(order)}
+    assert {tuple(r) for r in nearest(frame.where("vec_id % 20 = 0"), frame).collect()} == want
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 2**40], sorted(random.Random(1).choices(range(10**7), k=3000))])
 def test_elias_fano(values):
     coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, np.int64)).to_bytes())

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollgate.llm import queries as Q
+from tollgate.llm.language import WordScores, fit_languages, identify_languages
 from tollgate.llm.pieces import Pieces, forward, read_pieces
 from tollgate.llm.tokencounts import TokenCounter, count_tokens
 from tollgate.llm.toxicity import TERMS, FactorizationMachine, evidence, terms
@@ -40,6 +42,37 @@ def test_forward_sums_all_segmentations():
     np.testing.assert_allclose(got, want)
 
 
+@pytest.mark.parametrize("times", [1, 3, 12, 4000])
+def test_long_words_are_scored_whole(times):
+    """Against a plain sum over all segmentations, at every length that is treated in its own way."""
+    word = "東京都の情報".encode() * times  # 18 bytes
+    vocabulary = ["東京", "東京都", "京都", "都", "の", "情報", "報東", "の情"]
+    pieces = Pieces([p.encode() for p in vocabulary])
+    p = np.vstack([np.random.default_rng(times).random((len(pieces), 2)) * [1e-2, 1e-4], np.zeros(2)])
+    of = dict(zip(pieces.texts, [[Fraction(float(x)) for x in row] for row in p], strict=False))
+    for language in range(2):
+        ways, scale = [Fraction(1)], 0.0
+        for stop in range(1, len(word) + 1):
+            value = sum(ways[-size] * of[word[stop - size : stop]][language] for size in range(1, min(stop, 9) + 1) if word[stop - size : stop] in of)
+            ways = [*ways[-8:], value]
+            if stop % 18 == 0:  # Fractions never get too small, but slow
+                unit = Fraction(float(max(ways)) if max(ways) > 1e-250 else max(ways))
+                ways, scale = [Fraction(float(w / unit)) for w in ways], scale + float(np.log(float(unit)))
+        want = scale + np.log(float(ways[-1]))
+        np.testing.assert_allclose(WordScores(pieces, p).of([word])[0][language], want, rtol=1e-9)
+
+
+def test_a_language_without_spaces_is_learnt(spark):
+    # Made-up sentences; none has a space.
+    pick = random.Random(7)
+    make = lambda parts: "".join(pick.choice(parts) for _ in range(40))
+    texts = [(i, make(["東京", "情報", "の", "都"]), "ja") if i % 2 else (i, make(["北京", "政府", "的", "市"]), "zh") for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = identify_languages(docs, fit_languages(docs.where("doc_id < 40"), model), model).collect()
+    assert [r.lang_pred for r in sorted(found)] == [t[2] for t in texts]
+
+
 def test_token_count_is_that_of_the_likeliest_segmentation():
     counter = TokenCounter(PIECES)
     loss = dict(zip(counter._pieces.texts, counter._loss, strict=False))

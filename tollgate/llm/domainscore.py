@@ -11,7 +11,7 @@ the counts that score it, so documents gain nothing from having been counted.
 
 Every distinct word and word pair has counts of its own, so the models grow with
 the corpus and no machine holds them whole.  Documents are dealt to chunks and
-n-grams, known by 64-bit hashes, to ranges.  A chunk sends each of its distinct
+n-grams, known by 56-bit hashes, to ranges.  A chunk sends each of its distinct
 n-grams once to the n-gram's range, which adds up the counts of all chunks and
 sends the sums back.
 """
@@ -33,7 +33,9 @@ CHUNK_BYTES, LEAST_CHUNKS = 1 << 23, 64
 #: How many words the single-word model counts for in a pair's probability.
 SMOOTHING = 4.0
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
-_BEGIN = np.uint64(0x2545F4914F6CDD1D)
+_BEGIN = np.uint64(0x2545F4914F6CDD)
+#: N-grams are known by hashes of so many bits; shorter ones take less room when sent.
+HASH_BITS = 56
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -45,17 +47,21 @@ def _unpack(data: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
 
 
+def _shorten(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - HASH_BITS)
+
+
 def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of texts, the number of words of each and the hashes of all."""
     for _, data, offsets in slices(texts):
         data = ASCII_LOWER[data]
         starts, ends, first = spans(data, offsets, NOT_SPACE)
-        yield np.diff(first), mix(Hashes(data).of(starts, ends))
+        yield np.diff(first), _shorten(mix(Hashes(data).of(starts, ends)))
 
 
 def _edges(hashes: np.ndarray, ranges: int) -> list[int]:
     """Where each of ``ranges`` equal ranges begins among sorted hashes, and the end."""
-    begins = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
+    begins = np.array([(i << HASH_BITS) // ranges for i in range(ranges)], np.uint64)
     return [*np.searchsorted(hashes, begins).tolist(), len(hashes)]
 
 
@@ -70,7 +76,7 @@ class Chunk:
         opening = np.flatnonzero(np.diff(self.text, prepend=-1))
         before = np.r_[_BEGIN, word][:-1]
         before[opening] = _BEGIN
-        self.hashes, at = np.unique(np.r_[_BEGIN, word, mix(before * _PAIR + word)], return_inverse=True)
+        self.hashes, at = np.unique(np.r_[_BEGIN, word, _shorten(mix(before * _PAIR + word))], return_inverse=True)
         self.word, self.before, self.pair = at[1 : len(word) + 1], at[: len(word)].copy(), at[len(word) + 1 :]
         self.before[opening] = at[0]
 

@@ -3,8 +3,10 @@
 Each language has a probability for every piece of one fixed public
 vocabulary.  A word's probability in a language is the sum over all ways to cut
 it into pieces, found by a forward pass; a text's is the product over its
-words.  Piece probabilities are learnt by expectation maximisation from a
-bounded sample of labelled texts, each language in a task of its own.
+words.  Words are runs of letters of any length, such as whole sentences in
+scripts without spaces; none is cut.  Piece probabilities are learnt by
+expectation maximisation from a bounded sample of labelled texts, each language
+in a task of its own.
 """
 
 from __future__ import annotations
@@ -18,11 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.pieces import WORD_MARK, Pieces, cut_long, forward, joined, read_pieces
+from tollgate.llm.pieces import WORD_MARK, Pieces, forward, joined, read_pieces
 from tollgate.llm.wordhash import LETTERS, Hashes, Memo, slices, spans
 from tollgate.llm.work import share
 
 UNKNOWN = "und"
+#: Words of up to so many bytes are scored together; those of up to the first number need no logarithms.
+TRIE_BYTES = (32, 256)
+#: Longer words are scored, but nothing is learnt from them.
+LEARNT_BYTES = 1024
+#: Bytes of the words that are learnt from at once.
+GROUP_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 16
 
 
 def _vocabulary(model_file: str) -> list[bytes]:
@@ -34,38 +43,108 @@ def _vocabulary(model_file: str) -> list[bytes]:
 def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of letters of lower-cased texts: first row, bytes, starts, ends and first word of each text."""
     for row, data, offsets in slices(pc.utf8_lower(texts)):
-        yield row, data, *cut_long(*spans(data, offsets, LETTERS))
+        yield row, data, *spans(data, offsets, LETTERS)
+
+
+class _Group:
+    """Some words of similar length and the pieces found in them."""
+
+    def __init__(self, words: list[bytes], counts: np.ndarray, pieces: Pieces):
+        data, begin, end = joined(words)
+        hashes, self._lengths, self._counts = Hashes(data), end - begin, counts
+        self._found = {}  # word and piece by end and size, for the words that reach that far
+        for stop in range(1, int(self._lengths.max()) + 1):
+            reach = np.flatnonzero(self._lengths >= stop)
+            for size in (s for s in pieces.sizes if s <= stop):
+                row = pieces.rows(hashes.of(begin[reach] + stop - size, begin[reach] + stop))
+                known = row < len(pieces)
+                if known.any():
+                    self._found[stop, size] = reach[known], row[known]
+
+    def used(self, loss: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, over all ways to cut them."""
+        width, many = int(self._lengths.max()), len(self._lengths)
+        ahead, back = np.full((width + 1, many), -np.inf), np.full((width + 1, many), -np.inf)
+        ahead[0] = 0
+        back[self._lengths, np.arange(many)] = 0
+        for (stop, size), (word, row) in self._found.items():
+            ahead[stop, word] = np.logaddexp(ahead[stop, word], ahead[stop - size, word] - loss[row])
+        for (stop, size), (word, row) in reversed(self._found.items()):
+            back[stop - size, word] = np.logaddexp(back[stop - size, word], back[stop, word] - loss[row])
+        out = np.zeros(len(loss))
+        for (stop, size), (word, row) in self._found.items():
+            chance = np.exp(ahead[stop - size, word] - loss[row] + back[stop, word] - back[0, word])
+            out += np.bincount(row, self._counts[word] * chance, len(loss))
+        return out
 
 
 def fit_pieces(words: list[bytes], counts: np.ndarray, pieces: Pieces, rounds: int = 3) -> np.ndarray:
     """Piece probabilities of one language by expectation maximisation over its words."""
-    data, begin, end = joined(words)
-    hashes, lengths = Hashes(data), end - begin
-    width = int(lengths.max(initial=0))
-    found = {}  # piece rows by end and size, for the words that reach that far
-    for stop in range(1, width + 1):
-        reach = np.flatnonzero(lengths >= stop)
-        for size in (s for s in pieces.sizes if s <= stop):
-            row = pieces.rows(hashes.of(begin[reach] + stop - size, begin[reach] + stop))
-            known = row < len(pieces)
-            found[stop, size] = reach[known], row[known]
+    lengths = np.array([len(w) for w in words], np.int64)
+    order = np.argsort(lengths, kind="stable")
+    order = order[lengths[order] <= LEARNT_BYTES]
+    # Padded to the longest of its group, no group takes much more room than its words.
+    step = np.searchsorted(2 ** np.arange(11), lengths[order]) * (1 << 32) + np.cumsum(lengths[order]) // GROUP_BYTES
+    parts = np.split(order, np.flatnonzero(np.diff(step)) + 1) if len(order) else []
+    groups = [_Group([words[i] for i in part], counts[part], pieces) for part in parts]
     p = np.full(len(pieces), 1.0 / len(pieces))
     for _ in range(rounds):
-        ahead, back = np.zeros((width + 1, len(words))), np.zeros((width + 1, len(words)))
-        ahead[0] = 1
-        back[lengths, np.arange(len(words))] = 1
-        for (stop, size), (word, row) in found.items():
-            ahead[stop, word] += ahead[stop - size, word] * p[row]
-        for (stop, size), (word, row) in reversed(found.items()):
-            back[stop - size, word] += back[stop, word] * p[row]
-        weight, used = counts / np.maximum(back[0], 1e-300), np.zeros(len(pieces))
-        for (stop, size), (word, row) in found.items():
-            expected = weight[word] * ahead[stop - size, word] * p[row] * back[stop, word]
-            used += np.bincount(row, expected, len(pieces))
+        used = sum((group.used(-np.log(p)) for group in groups), np.zeros(len(pieces)))
         p = (used + 0.01) / (used.sum() + 0.01 * len(pieces))
     return p
 
 
+class WordScores:
+    """Log-probabilities of whole words of any length, summed over all ways to cut them, in every language."""
+
+    def __init__(self, pieces: Pieces, table: np.ndarray):
+        self._pieces, self._table = pieces, table  # a row per piece and a last one of zeros, a column per language
+        with np.errstate(divide="ignore"):
+            self._log = np.log(table)
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """A row for each of the sorted distinct words."""
+        languages = self._table.shape[1]
+        out, step = np.empty((len(words), languages)), np.searchsorted(TRIE_BYTES, [len(w) for w in words])
+        if len(at := np.flatnonzero(step == 0)):
+            p = forward([words[i] for i in at], self._pieces, np.ones(languages), lambda v, r: v * self._table[r], np.add)
+            out[at] = np.log(np.maximum(p, 1e-300))
+        if len(at := np.flatnonzero(step == 1)):
+            out[at] = forward([words[i] for i in at], self._pieces, np.zeros(languages), lambda v, r: v + self._log[r], np.logaddexp)
+        for i in np.flatnonzero(step == 2):
+            out[i] = self._of_long(words[i])
+        return out
+
+    def _of_long(self, word: bytes) -> np.ndarray:
+        """One word by itself, remembering only prefixes that a piece can still follow."""
+        longest = self._pieces.sizes[-1]
+        scale, recent = np.zeros(self._table.shape[1]), np.zeros((longest + BLOCK_BYTES, self._table.shape[1]))
+        recent[longest - 1] = 1
+        for first in range(1, len(word) + 1, BLOCK_BYTES):
+            last = min(first + BLOCK_BYTES, len(word) + 1)
+            begin = max(0, first - longest)
+            hashes, found = Hashes(np.frombuffer(word[begin : last - 1], np.uint8)), []
+            for size in self._pieces.sizes:
+                stops = np.arange(max(first, size), last)
+                rows = self._pieces.rows(hashes.of(stops - size - begin, stops - begin))
+                hit = np.flatnonzero(rows < len(self._pieces))
+                found.append((stops[hit] - first + longest, np.full(len(hit), size), rows[hit]))
+            stops, sizes, rows = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(stops, kind="stable")
+            stops, sizes, p = stops[order], sizes[order], self._table[rows[order]]
+            edges = np.flatnonzero(np.diff(stops, prepend=-1))
+            for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(stops)], strict=True):
+                stop = stops[a]
+                recent[stop] = (recent[stop - sizes[a:b]] * p[a:b]).sum(0)
+                if stop % 8 == 0:  # before numbers get too small
+                    most = recent[stop - longest + 1 : stop + 1].max(0)
+                    recent[stop - longest + 1 : stop + 1] /= most
+                    scale += np.log(most)
+            filled = last - first
+            recent[:longest] = recent[filled : filled + longest].copy()
+        return scale + np.log(np.maximum(recent[longest - 1], 1e-300))
+
+
 def fit_languages(labelled: DataFrame, model_file: str, texts_per_language: int = 1000) -> dict[str, tuple[float, np.ndarray]]:
     """Learn a model per ``lang`` from the ``doc_id``, ``text`` and ``lang`` of labelled rows.
 
@@ -110,7 +189,7 @@ def identify_languages(docs: DataFrame, languages: dict[str, tuple[float, np.nda
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, table = shipped.value
-        pieces, memo = Pieces(vocabulary), Memo()
+        scores, memo = WordScores(Pieces(vocabulary), table), Memo()
         for batch in batches:
             best, score = np.full(len(batch), -1), np.zeros(len(batch))
             for row, data, starts, ends, first in _words(batch.column(1)):
@@ -120,10 +199,8 @@ def identify_languages(docs: DataFrame, languages: dict[str, tuple[float, np.nda
                     words = [data[a:b].tobytes() for a, b in zip(begin[missing], end[missing], strict=True)]
                     order = sorted(range(len(words)), key=words.__getitem__)
                     p = np.empty((len(words), len(names)))
-                    p[order] = forward(
-                        [words[i] for i in order], pieces, np.ones(len(names)), lambda v, r: v * table[r], np.add
-                    )
-                    return [x.tobytes() for x in np.log(np.maximum(p, 1e-300))]
+                    p[order] = scores.of([words[i] for i in order])
+                    return [x.tobytes() for x in p]
 
                 each = np.frombuffer(b"".join(memo.get(hashes, compute))).reshape(-1, len(names))
                 running = np.vstack([np.zeros(len(names)), np.cumsum(each[word], 0)])

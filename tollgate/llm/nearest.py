@@ -40,6 +40,7 @@ class Tree:
 
     def __init__(self, vectors: np.ndarray, longest: float, order: np.ndarray | None = None, bounds: np.ndarray | None = None):
         vectors = vectors.astype(np.float64)
+        self._longest = longest
         extra = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
         self._points, self.bounds = np.hstack([vectors, extra[:, None]]), bounds
         self.order = np.arange(len(vectors)) if order is None else order
@@ -61,60 +62,60 @@ class Tree:
         self._build(a + 1, middle)
         self._build(middle, b)
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, k: int, factor: float, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the ``k`` nearest of each query, and which of them are filled in.
 
+        Among equally near rows those with the smallest of ``ids`` are taken.
         Each query first looks into the one leaf where it would stand itself.
         The k-th distance there bounds its search through the whole tree, which
         all queries then walk together.
         """
         queries = np.hstack([queries.astype(np.float64), np.zeros((len(queries), 1))])
-        self._queries, self._factor = queries, factor
+        self._queries, self._factor, self._ids = queries, factor, ids[self.order]
         self._square = (queries**2).sum(1)
-        self._far, self._row = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
+        self._score, self._row = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+        self._far = np.full(len(queries), np.inf)
         self._limit = np.full(len(queries), np.inf)
         everyone = np.arange(len(queries))
         self._visit(0, len(self.order), everyone, True)
         self._visit(0, len(self.order), everyone, False)
-        return self.order[self._row], np.isfinite(self._far)
-
-    def _distances(self, who: np.ndarray, a: int, b: int) -> np.ndarray:
-        points = self._points[a:b]
-        square = self._square[who][:, None] + (points**2).sum(1) - 2 * self._queries[who] @ points.T
-        return np.sqrt(np.maximum(square, 0))
-
-    def _keep(self, who: np.ndarray, a: int, distance: np.ndarray) -> None:
-        better = (distance < self._far[who, -1:]).any(1)
-        who, distance = who[better], distance[better]
-        k = self._far.shape[1]
-        far = np.hstack([self._far[who], distance])
-        row = np.hstack([self._row[who], np.broadcast_to(np.arange(a, a + distance.shape[1]), distance.shape)])
-        best = np.argsort(far, 1, kind="stable")[:, :k]
-        self._far[who], self._row[who] = np.take_along_axis(far, best, 1), np.take_along_axis(row, best, 1)
+        return self.order[self._row], self._row >= 0
+
+    def _distance(self, who: np.ndarray, score: np.ndarray) -> np.ndarray:
+        """The distance that belongs to an inner product; all points are equally long."""
+        return np.sqrt(np.maximum(self._square[who] + self._longest**2 - 2 * score.T, 0)).T
+
+    def _keep(self, who: np.ndarray, a: int, score: np.ndarray) -> None:
+        better = (score >= self._score[who, -1:]).any(1)
+        who, score = who[better], score[better]
+        k = self._score.shape[1]
+        score = np.hstack([self._score[who], score])
+        row = np.hstack([self._row[who], np.broadcast_to(np.arange(a, a + score.shape[1] - k), (len(who), score.shape[1] - k))])
+        best = np.lexsort((self._ids[row], -score))[:, :k]
+        self._score[who], self._row[who] = np.take_along_axis(score, best, 1), np.take_along_axis(row, best, 1)
+        self._far[who] = self._distance(who, self._score[who, -1])
 
     def _visit(self, a: int, b: int, who: np.ndarray, first_look: bool) -> None:
         if not len(who) or a == b:
             return
-        k = self._far.shape[1]
+        k = self._score.shape[1]
+        # Summed in the same way for every pair, so that equal vectors' products are equal wherever they stand.
+        score = np.einsum("qd,pd->qp", self._queries[who], self._points[a : b if b - a <= LEAF else a + 1])
+        if not first_look:
+            self._keep(who, a, score)
         if b - a <= LEAF:
-            distance = self._distances(who, a, b)
-            if not first_look:
-                self._keep(who, a, distance)
-            elif b - a >= k:
-                self._limit[who] = np.partition(distance, k - 1, 1)[:, k - 1]
+            if first_look and b - a >= k:
+                self._limit[who] = self._distance(who, np.partition(score, -k, 1)[:, -k])
             return
-        distance = self._distances(who, a, a + 1)
-        if not first_look:
-            self._keep(who, a, distance)
-        distance, middle = distance[:, 0], (a + 1 + b) // 2
+        distance, middle = self._distance(who, score[:, 0]), (a + 1 + b) // 2
         low, high, far_low, far_high = self.bounds[a]
         gaps = np.maximum(low - distance, distance - high), np.maximum(far_low - distance, distance - far_high)
         for half, gap, other in (((a + 1, middle), *gaps), ((middle, b), *gaps[::-1])):
             if first_look:
                 go = gap < other if half[0] == middle else gap <= other
             else:
-                # A tiny margin keeps rounding from leaving out a neighbour on the edge.
-                go = gap <= self._factor * np.minimum(self._far[who, -1], self._limit[who]) + 1e-9
+                # A tiny margin keeps rounding from leaving out a neighbour on the edge, or one that ties with it.
+                go = gap <= self._factor * np.minimum(self._far[who], self._limit[who]) + 1e-7 * self._longest
             self._visit(*half, who[go], first_look)
 
 
@@ -168,7 +169,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, factor: float =
             copies, ids = np.frombuffer(row.copies, np.int64), np.frombuffer(row.ids, np.int64)
             own, asked = np.asarray(row.query_ids), np.asarray(row.queries).reshape(-1, row.size)
             # One more than asked for, as a query may find itself.
-            found, filled = tree.search(asked, k + 1, factor)
+            found, filled = tree.search(asked, k + 1, factor, ids[np.cumsum(copies) - copies])
             query, place = np.nonzero(filled)
             point = found[query, place]
             score = (asked[query] * matrix[point]).sum(1)

@@ -14,8 +14,6 @@ import numpy as np
 
 from tollgate.llm.wordhash import Hashes
 
-#: Longer words are scored as neighbouring parts of this many bytes.
-LONGEST_WORD = 32
 WORD_MARK = "▁"
 
 
@@ -110,15 +108,3 @@ def forward(words: list[bytes], pieces: Pieces, start: np.ndarray, extend, merge
         ended = reach[lengths[reach] == depth]
         out[ended] = value[place[ended]]
     return out
-
-
-def cut_long(starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace words of over LONGEST_WORD bytes by their parts."""
-    lengths = ends - starts
-    if not len(lengths) or lengths.max() <= LONGEST_WORD:
-        return starts, ends, first
-    parts = -(-lengths // LONGEST_WORD)
-    before = np.r_[0, np.cumsum(parts)]
-    nth = np.arange(before[-1]) - np.repeat(before[:-1], parts)
-    begin = np.repeat(starts, parts) + nth * LONGEST_WORD
-    return begin, np.minimum(begin + LONGEST_WORD, np.repeat(ends, parts)), before[first]
