@@ -194,6 +194,12 @@ LONG = " ".join(["The bridge was closed for repairs until spring."] * 6)
     (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3>More</h3><p>A short teaser.</p></article>", f"{LONG} {LONG}"),
     (f"<div><a href=/>Home</a></div><div>Since 1990</div><div><a href=/b>Shop</a></div><p>{LONG}</p><p>Yes.</p><p>{LONG}</p>", f"{LONG} Yes. {LONG}"),
     (f"<div><a href=/>Home</a></div><p>{LONG}</p><div><a href=/b>Shop</a></div>", LONG),
+    (f"<article><h1>Storm</h1><p><a href=/j>Jane Roe</a></p><p>{LONG}</p></article>", f"Storm Jane Roe {LONG}"),
+    (f"<article><p>{LONG}</p><p><a href=/x>Read the full report of the council on the old bridge</a></p><p>{LONG}</p></article>",
+     f"{LONG} Read the full report of the council on the old bridge {LONG}"),
+    (f"<form action=/><div class=nav><a href=/>Home</a></div><h1>Storm</h1><p>{LONG}</p><p>{LONG}</p></form>", f"Storm {LONG} {LONG}"),
+    (f"<article><p>{LONG}</p><form><p>Send us your address to get news</p></form></article>", LONG),
+    (f"<h1>Storm hits</h1><p><a href=/j>Jane Roe</a></p><p>{LONG}</p><p>{LONG}</p>", f"Storm hits {LONG} {LONG}"),
     ("plain", "plain"), ("", ""), (None, ""), ("<a \"" * 20000, None),
 ])
 def test_main_text(spark, page, text):
@@ -201,3 +207,12 @@ def test_main_text(spark, page, text):
 
     row = extract_main_text(spark.createDataFrame([(1, None, page)], "page_id long, url string, html string")).first()
     assert row.n_chars == len(row.text) and (text is None or row.text == text)
+
+
+def test_main_text_of_odd_tables(spark):
+    from tollgate.llm.maintext import extract_main_text
+
+    rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "u", "<p>b")]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' AS text", "7 AS n_chars")
+    assert sorted(map(tuple, extract_main_text(frame).collect()), key=str) == [(1, None, "a", 1), (1, None, "a", 1), (None, "u", "b", 1)]
+    assert extract_main_text(frame.limit(0)).count() == 0

@@ -42,6 +42,11 @@ PAGES = [
     # A list and a table with links inside the text.
     f"<ul>{_links(8, 2)}</ul><article><p data-main>{_text(10)} <a href=/x>{_text(4)}</a> {_text(15)}</p>"
     f"<ul><li data-main>{_text(6)}</li><li data-main><a href=/y>{_text(3)}</a></li></ul>{_paragraphs(25)}</article>",
+    # Bylines and whole paragraphs that are links are as much part of an article as its headline.
+    f"<ul>{_links(5)}</ul><article><h1 data-main>{_text(2)}</h1><p data-main><a href=/a>{_text(2)}</a></p>{_paragraphs(70, 30)}"
+    f"<p data-main><a href=/b>{_text(11)}</a></p><h2 data-main>{_text(1)}</h2><p data-main><a href=/c>{_text(1)}</a></p>{_paragraphs(45)}</article>",
+    f"<main><h1 data-main><a href=/a>{_text(5)}</a></h1><p data-main><a href=/b>{_text(30)}</a></p><p data-main><a href=/c>{_text(3)}</a></p></main>",
+    f"<div>{_text(2)}</div><div><a href=/>{_text(2)}</a></div><h1 data-main>{_text(2)}</h1><p><a href=/a>{_text(2)}</a></p>{_paragraphs(90, 60)}",
     # Layout wrappers named after what stands beside the text.
     f"<div class='content with-sidebar'><h1 data-main>{_text(6)}</h1>{_paragraphs(60, 4, 90)}<div class=sidebar><p>{_text(30)}</p></div></div>",
     # Teasers in articles beside a text that is in none.

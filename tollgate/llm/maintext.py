@@ -31,9 +31,9 @@ _FURNITURE_HINT = re.compile(
     r"|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|widget|comments?|disqus|repl(?:y|ies)|respond)(?![a-z])"
 )
 _UNREAD = frozenset("script style noscript template textarea title head iframe object svg math select button option canvas audio video".split())
-_FURNITURE = frozenset("nav header footer aside form menu dialog".split())
+_FURNITURE = frozenset("nav header footer aside menu dialog".split())
 _ARTICLE = frozenset(["article", "main"])
-_NESTED = _FURNITURE | _ARTICLE | frozenset("div section ul ol dl table fieldset figure blockquote details".split())
+_NESTED = _FURNITURE | _ARTICLE | frozenset("form div section ul ol dl table fieldset figure blockquote details".split())
 _BLOCKS = _NESTED | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre hr address figcaption summary legend body html center".split())
 
 
@@ -48,6 +48,7 @@ class Block:
     linked: float
     article: bool
     furniture: bool
+    headline: bool
     marked: bool
     named: int  # the innermost element around it with a furniture-like name, 0 for none
 
@@ -59,19 +60,19 @@ def blocks(html: str) -> list[Block]:
     open_: list[tuple[str, bool, bool, bool, int]] = [("", False, False, False, 0)]
     around = [0]  # for each element with such a name, the next one around it
     text: list[str] = []
-    linked, in_link, marked, at = 0, False, False, 0
+    linked, in_link, headline, marked, at = 0, False, False, False, 0
     nested: Counter[str] = Counter()
     parts, last_tag = _PARTS, html.rfind(">")
 
     def end_block() -> None:
-        nonlocal linked, marked
+        nonlocal linked, headline, marked
         words = " ".join(unescape("".join(text)).split())
         if words:
             count = words.count(" ") + 1
             _, article, furniture, main, named = open_[-1]
-            out.append(Block(words, count, min(1.0, linked / count), article, furniture, main or marked, named))
+            out.append(Block(words, count, min(1.0, linked / count), article, furniture, headline, main or marked, named))
         text.clear()
-        linked, marked = 0, False
+        linked, headline, marked = 0, False, False
 
     while part := parts.match(html, at):
         closing, name, attributes, words = part.groups()
@@ -110,7 +111,8 @@ def blocks(html: str) -> list[Block]:
             elif name in _NESTED:
                 hint = " ".join("".join(x) for x in _HINT.findall(attributes)).lower()
                 _, article, furniture, main, named = open_[-1]
-                if hint and _FURNITURE_HINT.search(hint):
+                # Like a wrapper named after a side bar, a form may be around the whole page.
+                if name == "form" or (hint and _FURNITURE_HINT.search(hint)):
                     around.append(named)
                     named = len(around) - 1
                 article = article or name in _ARTICLE
@@ -123,7 +125,7 @@ def blocks(html: str) -> list[Block]:
                 nested[name] += 1
                 open_.append((name, article, inside, main or "data-main" in attributes, named))
             elif not closing:
-                marked = "data-main" in attributes
+                headline, marked = name == "h1", "data-main" in attributes
     end_block()
     _rule_out_named(out, around)
     return out
@@ -162,7 +164,7 @@ def features(page: list[Block]) -> np.ndarray:
     linked = np.array([0, *(b.linked for b in page), 0], float)
     text = {side: sum(b.words * (1 - b.linked) for b in page if b.article == side and not b.furniture) for side in (True, False)}
     across = {side: text[not side] / max(sum(text.values()), 1) if text[True] else 0.0 for side in text}
-    place = np.array([[b.article, b.furniture, across[b.article]] for b in page], float).reshape(-1, 3)
+    place = np.array([[b.article, b.furniture, b.headline, across[b.article]] for b in page], float).reshape(-1, 4)
     near = [x[i : len(x) - 2 + i] for i in (1, 0, 2) for x in (words, linked)]
     return np.column_stack([*near, place])
 
@@ -170,7 +172,7 @@ def features(page: list[Block]) -> np.ndarray:
 Tree = tuple[int, float, "Tree", "Tree"] | bool
 
 
-def fit_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6) -> Tree:
+def fit_tree(rows: np.ndarray, main: np.ndarray, depth: int = 8) -> Tree:
     """A binary decision tree by Gini impurity.  Each node asks whether a feature is at most a limit."""
     if depth == 0 or main.all() or not main.any():
         return bool(main.mean() >= 0.5)
