@@ -45,8 +45,16 @@ def _groups(rows, length, percent):
 
 @pytest.mark.parametrize("comparisons", [16, 0])
 def test_near_duplicates(spark, monkeypatch, comparisons):
-    """Also with as many rounds of leaders as possible."""
+    """Also with as many rounds of leaders as possible; no pair is verified twice."""
     monkeypatch.setattr(jaccard, "COMPARISONS", comparisons)
+    monkeypatch.setattr(jaccard, "COMPARED", 5)
+    verify, seen = jaccard._verify, []
+
+    def record(pairs, *rest):
+        seen.extend(frozenset(map(int, pair)) for pair in pairs.collect())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verify", record)
     pick = random.Random(5)
     words = [f"w{i}" for i in range(400)]
     base = [pick.choice(words) for _ in range(90)]
@@ -59,11 +67,13 @@ def test_near_duplicates(spark, monkeypatch, comparisons):
     rows = list(enumerate(texts))
     got = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
     assert sorted(map(tuple, got.collect())) == _groups(rows, 4, 85)
+    assert seen and len(seen) == len({*seen}) and all(len(pair) == 2 for pair in seen)
 
 
-def test_components_of_long_paths_and_stars(spark):
+@pytest.mark.parametrize("few", [0, 500])
+def test_components_of_long_paths_and_stars(spark, few):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
-    got = connected(spark.createDataFrame(edges, "a long, b long")).collect()
+    got = connected(spark.createDataFrame(edges, "a long, b long"), few).collect()
     assert len(got) == 61 + 30 - 0 and len({r.root for r in got}) == 2
     assert len({r.root for r in got if r.node <= 60}) == 1
 

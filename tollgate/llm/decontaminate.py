@@ -17,9 +17,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.work import BROADCAST_ROWS, stored
+from tollgate.llm.work import BROADCAST_BYTES, small, stored
 
 WINDOW = 10
+#: What a candidate place takes when it is broadcast.
+PLACE_BYTES = 20
 
 #: Everything in ASCII but digits and letters separates words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,7 +59,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
         F.xxhash64("doc_id", "text").alias("print"),
     )
     windows = stored(item_windows(items, size), "item-windows")
-    wanted = windows.select(F.explode("window").alias("word")).distinct()
+    wanted = small(stored(windows.select(F.explode("window").alias("word")).distinct(), "item-words"))
     spoken = docs.select(F.explode(words(F.col("text"))).alias("word"))
     counts = stored(spoken.join(wanted, "word").groupBy("word").count(), "word-counts")
 
@@ -73,9 +75,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
         "rarest-words",
     )
     places = docs.select("doc", "print", F.posexplode(words(F.col("text"))).alias("place", "word"))
-    found = stored(places.join(keys.select("word"), "word"), "candidates")
+    found = stored(places.join(small(keys.select("word")), "word"), "candidates")
     by_doc = found.groupBy("doc", "print").agg(F.collect_set(F.struct("place", "word")).alias("places"))
-    if found.count() <= BROADCAST_ROWS:
+    if found.count() * PLACE_BYTES <= BROADCAST_BYTES:
         by_doc = F.broadcast(by_doc)
 
     # The words around each candidate: enough for any window through it.

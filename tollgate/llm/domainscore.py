@@ -10,10 +10,7 @@ Counts cover every word of every document.  A word that is scored is left out of
 the counts that score it, so documents gain nothing from having been counted.
 
 Every distinct word and word pair has counts of its own, so the models grow with
-the corpus and no machine holds them whole.  Documents are dealt to chunks and
-n-grams, known by 56-bit hashes, to ranges.  A chunk sends each of its distinct
-n-grams once to the n-gram's range, which adds up the counts of all chunks and
-sends the sums back.
+the corpus and no machine holds them whole (:mod:`tollgate.llm.exchange`).
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.llm.exchange import COUNTS, SUMS, add_up, edges, received, send, shorten
 from tollgate.llm.wordhash import ASCII_LOWER, NOT_SPACE, Hashes, mix, slices, spans
 from tollgate.llm.work import small
 
@@ -34,21 +32,6 @@ CHUNK_BYTES, LEAST_CHUNKS = 1 << 23, 64
 SMOOTHING = 4.0
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _BEGIN = np.uint64(0x2545F4914F6CDD)
-#: N-grams are known by hashes of so many bits; shorter ones take less room when sent.
-HASH_BITS = 56
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, all first bytes before all second bytes, which compresses well."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(data: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
-
-
-def _shorten(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(64 - HASH_BITS)
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,13 +39,7 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for _, data, offsets in slices(texts):
         data = ASCII_LOWER[data]
         starts, ends, first = spans(data, offsets, NOT_SPACE)
-        yield np.diff(first), _shorten(mix(Hashes(data).of(starts, ends)))
-
-
-def _edges(hashes: np.ndarray, ranges: int) -> list[int]:
-    """Where each of ``ranges`` equal ranges begins among sorted hashes, and the end."""
-    begins = np.array([(i << HASH_BITS) // ranges for i in range(ranges)], np.uint64)
-    return [*np.searchsorted(hashes, begins).tolist(), len(hashes)]
+        yield np.diff(first), shorten(mix(Hashes(data).of(starts, ends)))
 
 
 class Chunk:
@@ -76,7 +53,7 @@ class Chunk:
         opening = np.flatnonzero(np.diff(self.text, prepend=-1))
         before = np.r_[_BEGIN, word][:-1]
         before[opening] = _BEGIN
-        self.hashes, at = np.unique(np.r_[_BEGIN, word, _shorten(mix(before * _PAIR + word))], return_inverse=True)
+        self.hashes, at = np.unique(np.r_[_BEGIN, word, shorten(mix(before * _PAIR + word))], return_inverse=True)
         self.word, self.before, self.pair = at[1 : len(word) + 1], at[: len(word)].copy(), at[len(word) + 1 :]
         self.before[opening] = at[0]
 
@@ -110,49 +87,30 @@ def corpus_size(docs: DataFrame, ranges: int) -> tuple[int, int, int]:
             total += int(sizes.sum())
             in_target += int(sizes[batch.column(1).to_numpy(zero_copy_only=False)].sum())
         words = np.unique(np.concatenate(distinct))
-        edges = _edges(words, ranges)
+        at = edges(words, ranges)
         for i in range(ranges if total else 0):
-            part = words[edges[i] : edges[i + 1]]
+            part = words[at[i] : at[i + 1]]
             yield pa.RecordBatch.from_pylist(
                 [{"range": i, "words": part.tobytes(), "total": total * (i == 0), "in_target": in_target * (i == 0)}], _SIZES
             )
 
-    def add_up(found: pa.Table) -> pa.Table:
+    def unite(found: pa.Table) -> pa.Table:
         words = np.unique(np.frombuffer(b"".join(found["words"].to_pylist()), np.uint64))
         sums = {name: [sum(found[name].to_pylist())] for name in ("total", "in_target")}
         return pa.table({"distinct": [len(words)]} | sums)
 
     parts = docs.select("text", "target").mapInArrow(find, "range int, words binary, total long, in_target long")
-    sizes = parts.groupBy("range").applyInArrow(add_up, "distinct long, total long, in_target long")
+    sizes = parts.groupBy("range").applyInArrow(unite, "distinct long, total long, in_target long")
     return tuple(n or 0 for n in sizes.agg(F.sum("distinct"), F.sum("total"), F.sum("in_target")).first())
 
 
 _SIZES = pa.schema({"range": pa.int32(), "words": pa.binary(), "total": pa.int64(), "in_target": pa.int64()})
-_COUNTS = pa.schema({"chunk": pa.int32(), "range": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()})
-_SUMS = pa.schema({"chunk": pa.int32(), "range": pa.int32(), "counts": pa.binary()})
 
 
 def count_chunk(docs: pa.Table, ranges: int) -> pa.Table:
-    """A chunk's distinct n-grams and their counts in it, a row per range."""
+    """A chunk's distinct n-grams and their counts in it."""
     chunk = Chunk(docs)
-    counts, edges, number = chunk.counts(), _edges(chunk.hashes, ranges), docs["chunk"][0].as_py()
-    filled = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
-    return pa.table([
-        [number] * len(filled), [i for i, _, _ in filled],
-        [_pack(np.diff(chunk.hashes[a:b], prepend=np.uint64(0))) for _, a, b in filled],
-        [_pack(counts[:, a:b].ravel()) for _, a, b in filled],
-    ], schema=_COUNTS)
-
-
-def sum_range(found: pa.Table) -> pa.Table:
-    """For each chunk the counts that its n-grams of one range have in all chunks."""
-    hashes = [np.cumsum(_unpack(x), dtype=np.uint64) for x in found["hashes"]]
-    _, at = np.unique(np.concatenate(hashes), return_inverse=True)
-    counts = np.hstack([_unpack(x).reshape(4, -1) for x in found["counts"]])
-    sums = np.stack([np.bincount(at, x)[at].astype(np.uint64) for x in counts])
-    ends = np.cumsum([len(x) for x in hashes])
-    packed = [_pack(x.ravel()) for x in np.split(sums, ends[:-1], 1)]
-    return pa.table([found["chunk"], found["range"], pa.array(packed, pa.binary())], schema=_SUMS)
+    return send(docs["chunk"][0].as_py(), chunk.hashes, chunk.counts(), ranges)
 
 
 def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -172,7 +130,7 @@ def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     def score(docs: pa.Table, sums: pa.Table) -> pa.Table:
         chunk = Chunk(docs)
-        counts = np.hstack([_unpack(x).reshape(4, -1) for x in sums.sort_by("range")["counts"]])
+        counts = received(sums, 4)
         mean = (
             chunk.loss(counts[2:], chunk.in_target.astype(float), target_total, vocabulary),
             chunk.loss(counts[:2], np.ones(len(chunk.text)), total, vocabulary),
@@ -181,8 +139,8 @@ def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
         return pa.table([docs["doc_id"], pa.array(chunk.sizes), *columns], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
     placed = marked.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")).groupBy("chunk")
-    counts = placed.applyInArrow(lambda docs: count_chunk(docs, chunks), "chunk int, range int, hashes binary, counts binary")
-    sums = counts.groupBy("range").applyInArrow(sum_range, "chunk int, range int, counts binary")
+    counts = placed.applyInArrow(lambda docs: count_chunk(docs, chunks), COUNTS)
+    sums = counts.groupBy("range").applyInArrow(add_up, SUMS)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scores = f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
     return placed.cogroup(sums.groupBy("chunk")).applyInArrow(score, scores)

@@ -2,9 +2,10 @@
 
 An exact set join with prefix filtering:
 
-* Each document's shingles are ordered rarest first, by their number in the
-  whole corpus.  Two sets that are similar enough share a shingle among their
-  first few, the *prefix*.  Documents meet only at such shingles.
+* Each document's shingles are ordered rarest first, by the number of documents
+  that have them.  Two sets that are similar enough share a shingle among their
+  first few, the *prefix*.  Documents meet only at such shingles, and a shingle
+  that no other document has brings nobody together.
 * Where they meet, three filters drop pairs that cannot be similar enough: by
   the sets' sizes (length), by what is left behind the shared shingle
   (positional), and by a lower bound on how many shingles differ, from a short
@@ -29,29 +30,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.slotcounts import COUNTS, SlotCounts, collect_counts, slots
+from tollgate.llm.exchange import COUNTS, SUMS, add_up, received, send, shorten
 from tollgate.llm.wordhash import mix, shingle_sets, slices
 from tollgate.llm.work import small, stored
 from tollgate.operators.components import connected
 
-SLOT_BITS = 22
+#: Bytes of text in a chunk, and the least number of chunks.
+CHUNK_BYTES, LEAST_CHUNKS = 1 << 23, 32
 SKETCH = 4  # 64-bit words
 #: Groups are narrowed down while that halves the pairs that meet across them, until those are at most so many per meeting node.
 COMPARISONS = 16
+#: A leader's set is compared with so many others in one task.
+COMPARED = 500
 
 
-def _rarity(docs: DataFrame, length: int) -> np.ndarray:
-    """How common the shingles of each hash slot are in the corpus, on a coarse scale."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = SlotCounts([SLOT_BITS])
-        for batch in batches:
-            for _, data, offsets in slices(batch.column(0)):
-                counts.add(0, slots(np.concatenate(shingle_sets(data, offsets, length)), SLOT_BITS))
-        yield from counts.rows()
-
-    (table,) = collect_counts(docs.select("text").mapInArrow(count, COUNTS), [SLOT_BITS])
-    return np.round(4 * np.log2(np.maximum(table, 1))).astype(np.uint8)
+def _sets(texts: pa.Array, length: int) -> list[np.ndarray]:
+    return [found for _, data, offsets in slices(texts) for found in shingle_sets(data, offsets, length)]
 
 
 def _name(found: np.ndarray) -> int:
@@ -61,37 +55,53 @@ def _name(found: np.ndarray) -> int:
 
 def _sketch(found: np.ndarray) -> np.ndarray:
     """For each of 256 parts of all shingles, whether the set holds an odd number of them."""
-    odd = np.bincount(slots(mix(found), 8), minlength=64 * SKETCH) & 1
+    odd = np.bincount((mix(found) >> np.uint64(56)).astype(np.int64), minlength=64 * SKETCH) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def shingle_nodes(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` (set size), ``node`` (the set's name), its ``sketch`` and its ``prefix``, rarest shingle first."""
-    shipped = docs.sparkSession.sparkContext.broadcast(_rarity(docs, length))
+def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, kind), *parts]).astype(kind))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity = shipped.value
-        for batch in batches:
-            sets = [s for _, data, offsets in slices(batch.column(1)) for s in shingle_sets(data, offsets, length)]
-            prefixes = []
-            for found in sets:
-                order = np.argsort(rarity[slots(found, SLOT_BITS)], kind="stable")
-                prefixes.append(found[order[: len(found) + (-percent * len(found) // 100) + 1]] if len(found) else found)
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            tokens = np.concatenate([np.empty(0, np.uint64), *prefixes]).view(np.int64)
-            sketches = np.concatenate([np.empty(0, np.int64), *map(_sketch, sets)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_name(s) for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(np.arange(0, SKETCH * len(sets) + 1, SKETCH, dtype=np.int32), sketches),
-                    pa.ListArray.from_arrays(ends, tokens),
-                ],
-                names=["doc_id", "n", "node", "sketch", "prefix"],
-            )
 
+def shingle_nodes(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n`` (set size), ``node`` (the set's name), its ``sketch`` and its prefix.
+
+    Of the prefix only shingles that several documents have are kept, as
+    ``tokens`` with their ``places`` in the whole order.
+    """
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    chunks = max(LEAST_CHUNKS, -(-size // CHUNK_BYTES))
+
+    def texts_of(docs: pa.Table) -> pa.Array:
+        return docs["text"].cast(pa.large_string()).combine_chunks()
+
+    def count(docs: pa.Table) -> pa.Table:
+        every = np.concatenate(_sets(texts_of(docs), length))
+        hashes, counts = np.unique(shorten(every), return_counts=True)
+        return send(docs["chunk"][0].as_py(), hashes, counts[None], chunks)
+
+    def describe(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        sets, counts = _sets(texts_of(docs), length), received(sums)[0]
+        hashes = np.unique(shorten(np.concatenate([np.empty(0, np.uint64), *sets])))
+        tokens, places = [], []
+        for found in sets:
+            common = counts[np.searchsorted(hashes, shorten(found))]
+            order = np.argsort(common, kind="stable")[: len(found) + (-percent * len(found) // 100) + 1]
+            place = np.flatnonzero(common[order] > 1)
+            tokens.append(found[order[place]].view(np.int64))
+            places.append(place)
+        return pa.table({
+            "doc_id": docs["doc_id"], "n": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array([*map(_name, sets)], pa.int64()),
+            "sketch": _lists([*map(_sketch, sets)], np.int64), "tokens": _lists(tokens, np.int64), "places": _lists(places, np.int32),
+        })
+
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk")
+    dealt = docs.select("doc_id", F.col("text").cast("string").alias("text")).select("*", chunk).groupBy("chunk")
+    sums = dealt.applyInArrow(count, COUNTS).groupBy("range").applyInArrow(add_up, SUMS)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n long, node long, sketch array<long>, prefix array<long>"
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    schema = f"doc_id {kind}, n long, node long, sketch array<long>, tokens array<long>, places array<int>"
+    return dealt.cogroup(sums.groupBy("chunk")).applyInArrow(describe, schema)
 
 
 def _differing(a: str, b: str) -> Column:
@@ -112,29 +122,43 @@ def _possible(a: str, b: str, percent: int) -> Column:
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough.
+
+    The sets of all ``a`` travel to their ``b``, whose own set goes ahead of them.
+    A node with very many partners is spread over several tasks.
+    """
+    spread = pairs.groupBy("b").agg((1 + F.floor(F.count("*") / COMPARED)).alias("tasks"))
+    dealt = pairs.join(small(stored(spread, "spread")), "b").select("b", F.pmod(F.xxhash64("a"), "tasks").alias("task"), "a")
+    sent = dealt.select("b", "task", F.col("a").alias("node"), F.lit(1).alias("turn")).union(
+        dealt.select("b", "task", F.col("b").alias("node"), F.lit(0)).distinct())
+    sent = stored(sent, "sent")
+    wanted = stored(sent.select("node").distinct(), "wanted")
     sources = stored(nodes.select("node", "doc_id").join(small(wanted), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "sources")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for _, data, offsets in slices(batch.column(0)) for s in shingle_sets(data, offsets, length)]
-            yield pa.RecordBatch.from_arrays([pa.array([_name(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], names=["node", "set"])
+            found = _sets(batch.column(0), length)
+            yield pa.RecordBatch.from_arrays([pa.array([*map(_name, found)], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], names=["node", "set"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            linked = []
+            for b, node, turn, data in zip(*(batch.column(i) for i in range(4)), strict=True):
+                found = np.frombuffer(data.as_buffer(), np.uint64)
+                if turn.as_py() == 0:
+                    first = found.copy()
+                    continue
+                at = np.minimum(np.searchsorted(first, found), len(first) - 1)
+                shared = int((first[at] == found).sum())
+                if 100 * shared >= percent * (len(first) + len(found) - shared):
+                    linked.append((node.as_py(), b.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     texts = docs.select("doc_id", "text").join(small(sources.select("doc_id")), "doc_id").select("text")
-    whole = texts.mapInArrow(sets, "node long, set binary").dropDuplicates(["node"])
-    first = pairs.join(whole.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
-    both = first.join(whole.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
+    whole = texts.mapInArrow(sets, "node long, set binary").join(small(sent), "node")
+    met = whole.repartition("b", "task").sortWithinPartitions("b", "task", "turn").select("b", "node", "turn", "set")
+    return met.mapInArrow(similar, "a long, b long")
 
 
 def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -148,14 +172,18 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     nothing.  Repeated rows stay and link with each other.
     """
     nodes = stored(shingle_nodes(docs, length, percent), "shingle-sets")
-    distinct = nodes.where("n > 0").dropDuplicates(["node"])
-    met = distinct.select("node", F.explode("prefix").alias("token"))
-    shared = stored(met.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("token"), "shared-shingles")
-    places = distinct.select("node", "n", "sketch", F.posexplode("prefix").alias("place", "token"))
+    distinct = nodes.where("n > 0 AND size(tokens) > 0").dropDuplicates(["node"])
+    places = stored(distinct.select("node", "n", "sketch", F.inline(F.arrays_zip(F.col("tokens").alias("token"), F.col("places").alias("place")))), "places")
+    shared = stored(places.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1").select("token"), "shared-shingles")
     meetings = stored(places.join(small(shared), "token"), "meetings")
 
     room = COMPARISONS * meetings.count()
-    links, roots, turn, before = None, None, 0, float("inf")
+    links, roots, tried, turn, before = None, None, None, 0, float("inf")
+
+    def untried(met: DataFrame) -> DataFrame:
+        """Without pairs that were verified in an earlier round."""
+        return met if tried is None else met.join(small(tried), ["a", "b"], "left_anti")
+
     while True:
         turn += 1
         grouped = meetings.withColumn("root", F.col("node"))
@@ -178,18 +206,23 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         rank = F.struct("place", rank) if turn == 1 else rank
         leaders = grouped.groupBy("token").agg(F.min_by(row, rank).alias("l"))
         meet = (F.col("m.token") == F.col("l.token")) & (F.col("m.root") != F.col("l.root")) & _possible("m", "l", percent)
-        likeliest = grouped.alias("m").join(leaders.select("token", "l.*").alias("l"), meet).groupBy(F.col("m.node").alias("a")).agg(
-            F.min_by("l.node", F.struct(_differing("m", "l"), F.col("l.node"))).alias("b")
-        )
-        pairs = stored(likeliest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        met = grouped.alias("m").join(leaders.select("token", "l.*").alias("l"), meet)
+        met = untried(met.select(F.col("m.node").alias("a"), F.col("l.node").alias("b"), _differing("m", "l").alias("differing")))
+        likeliest = met.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b"))
+        # Two nodes may choose each other.
+        once = likeliest.groupBy(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).agg(F.min("a").alias("a"), F.max_by("b", -F.col("a")).alias("b"))
+        pairs = stored(once.select("a", "b"), "pairs")
         found = stored(_verify(pairs, docs, nodes, length, percent), "links")
+        both = pairs.union(pairs.select("b", "a"))
+        tried = stored(both if tried is None else tried.union(both), "tried")
         links = found if links is None else links.union(found)
         roots = connected(links)
 
     rest = grouped.join(small(sizes.select("token", "main")), "token")
     meet = (F.col("m.token") == F.col("o.token")) & (F.col("m.root") != F.col("o.root")) & _possible("m", "o", percent)
     across = rest.where("root <> main").alias("m").join(rest.alias("o"), meet)
-    pairs = stored(across.select(F.least("m.node", "o.node").alias("a"), F.greatest("m.node", "o.node").alias("b")).distinct(), "pairs")
+    across = across.select(F.least("m.node", "o.node").alias("a"), F.greatest("m.node", "o.node").alias("b")).distinct()
+    pairs = stored(untried(across), "pairs")
     found = stored(_verify(pairs, docs, nodes, length, percent), "links")
     roots = connected(found if links is None else links.union(found))
 
