@@ -82,6 +82,24 @@ def test_payment_allocation(spark, data):
     assert _rows(allocation.payment_allocation_job(spark, sf_dir(data))) == sorted(want, key=str)
 
 
+@DATA
+def test_payment_ledger(spark, data):
+    root = sf_dir(data)
+    t, want = Tables(spark, root), []
+    clients = {c.id: (c.company_name, c.contact_person, c.email, c.phone) for c in t.client_info.collect()}
+    for x in t.payment_transactions.collect():
+        want.append(("transaction", x.id, x.subscription_id, x.client_id, x.order_id, x.transaction_id, x.amount, x.currency, None, x.status,
+                     None, x.paid_at, x.created_at, x.created_at))
+    settled = {x[i] for x in want for i in (4, 5)} - {None}
+    for p in t.payments.collect():
+        if p.status in ("created", "expired", "failed") and not {p.razorpay_payment_link_id, p.razorpay_payment_id} & settled:
+            want.append(("payment", p.id, p.subscription_id, p.client_id, p.razorpay_payment_link_id, p.razorpay_payment_id, p.amount, p.currency,
+                         p.payment_link_url, p.status, p.expiry_date, p.paid_at, p.created_at, p.updated_at))
+    newest = lambda r: (r[12] is None, r[12] and dt.datetime(2100, 1, 1) - r[12], r[0], -r[1])
+    want = [(*r, *clients.get(r[3], [None] * 4), n) for n, r in enumerate(sorted(want, key=newest), 1)]
+    assert _rows(views.payment_ledger_job(spark, root)) == sorted(want, key=str)
+
+
 @DATA
 def test_likely_payments(spark, data):
     root = sf_dir(data)

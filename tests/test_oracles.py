@@ -21,7 +21,6 @@ CASES = [
     (views, "plan_devices"),
     (views, "plans_grouped"),
     (views, "unsettled_payments"),
-    (views, "payment_ledger"),
     (views, "lookup_by_id"),
     (views, "users_by_email"),
     (billing, "expiry_candidates"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollgate.operators.ranking import rank_rows
+
 
 def _cols(items) -> list:
     if items is None:
@@ -73,21 +75,19 @@ def last_row(df: DataFrame, cond, order: Sequence, last_key_desc: Column, tiebre
     return df.orderBy(*order, last_key_desc, *tiebreak).limit(1)
 
 
-def page_rows(df: DataFrame, start: int, end: int, order: Sequence) -> DataFrame:
+def page_rows(df: DataFrame, start: int, end: int, order: Sequence[Column], bucket_key: Column) -> DataFrame:
     """A 1-based inclusive page of ``df`` in ``order`` with ``position``,
     ``total_count`` and ``is_last`` (the page's highest position).
 
-    Uses a global sort plus offset/limit; the count is a one-row aggregate
-    joined by broadcast.
+    ``order`` and ``bucket_key`` are those of :func:`rank_rows`.  Rows are
+    numbered range by range, so no task holds all rows before a deep page.
     """
     if start < 1 or end < start:
         raise ValueError("page bounds must satisfy 1 <= start <= end")
     total = df.agg(F.count(F.lit(1)).alias("total_count"))
-    page = df.orderBy(*order).offset(start - 1).limit(end - start + 1)
-    page = page.withColumn("position", (F.lit(start - 1) + F.row_number().over(Window.orderBy(*order))).cast("long"))
-    page = page.crossJoin(F.broadcast(total))
-    last = F.max("position").over(Window.partitionBy(F.lit(1)))
-    return page.withColumn("is_last", F.col("position") == last)
+    page = rank_rows(df, [*order], bucket_key, "position").where(F.col("position").between(start, end))
+    last = F.col("position") == F.least(F.lit(end).cast("long"), F.col("total_count"))
+    return page.crossJoin(F.broadcast(total)).withColumn("is_last", last)
 
 
 def lookup_by_id(table: DataFrame, ids: DataFrame, key: str = "id", id_col: str = "id"):

@@ -81,7 +81,7 @@ def last_row_job(spark: SparkSession, root: str) -> DataFrame:
 
 def page_rows_job(spark: SparkSession, root: str, start: int = 1001, end: int = 2000) -> DataFrame:
     p = _t(spark, root).payments.select("id")
-    return rel.page_rows(p, start, end, [F.col("id").asc()]).select("id", "position", "total_count", "is_last")
+    return rel.page_rows(p, start, end, [F.col("id").asc()], F.col("id")).select("id", "position", "total_count", "is_last")
 
 
 def update_where_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
