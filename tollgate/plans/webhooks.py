@@ -104,11 +104,12 @@ def quarantined_webhooks(events: DataFrame, secret: str | None = DEFAULT_WEBHOOK
     return routed.select("seq", "received_at", reason.alias("reason"), "signature", "body").where("reason IS NOT NULL")
 
 
-def first_payment_per_link(payments: DataFrame) -> DataFrame:
-    """Per link (or order) id: the lowest payment row and its subscription."""
+def first_payment_per_link(payments: DataFrame, *columns: str) -> DataFrame:
+    """Per link (or order) id: the lowest payment row, its subscription and ``columns``."""
     return (payments.where(F.col("razorpay_payment_link_id").isNotNull())
             .groupBy(F.col("razorpay_payment_link_id").alias("link_id"))
-            .agg(F.min("id").alias("payment_row_id"), F.min_by("subscription_id", "id").alias("__link_sub")))
+            .agg(F.min("id").alias("payment_row_id"), F.min_by("subscription_id", "id").alias("__link_sub"),
+                 *[F.min_by(c, "id").alias(c) for c in columns]))
 
 
 def match_paid_events(routed: DataFrame, payments: DataFrame, subs: DataFrame) -> DataFrame:
