@@ -28,6 +28,8 @@ from tollgate.llm.work import small
 
 #: Bytes of text in a chunk, and the least number of chunks.
 CHUNK_BYTES, LEAST_CHUNKS = 1 << 23, 64
+#: Texts are hashed in slices of so many bytes, which bounds what that needs besides the hashes.
+SLICE_BYTES = 1 << 19
 #: How many words the single-word model counts for in a pair's probability.
 SMOOTHING = 4.0
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -36,7 +38,7 @@ _BEGIN = np.uint64(0x2545F4914F6CDD)
 
 def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of texts, the number of words of each and the hashes of all."""
-    for _, data, offsets in slices(texts):
+    for _, data, offsets in slices(texts, SLICE_BYTES):
         data = ASCII_LOWER[data]
         starts, ends, first = spans(data, offsets, NOT_SPACE)
         yield np.diff(first), shorten(mix(Hashes(data).of(starts, ends)))
@@ -53,7 +55,14 @@ class Chunk:
         opening = np.flatnonzero(np.diff(self.text, prepend=-1))
         before = np.r_[_BEGIN, word][:-1]
         before[opening] = _BEGIN
-        self.hashes, at = np.unique(np.r_[_BEGIN, word, shorten(mix(before * _PAIR + word))], return_inverse=True)
+        grams = np.r_[_BEGIN, word, shorten(mix(before * _PAIR + word))]
+        order = np.argsort(grams)
+        grams = grams[order]
+        new = np.r_[True, grams[1:] != grams[:-1]]
+        self.hashes = grams[new]
+        del grams
+        at = np.empty(len(order), np.int32)
+        at[order] = np.cumsum(new, dtype=np.int32) - 1
         self.word, self.before, self.pair = at[1 : len(word) + 1], at[: len(word)].copy(), at[len(word) + 1 :]
         self.before[opening] = at[0]
 

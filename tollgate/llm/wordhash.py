@@ -81,7 +81,7 @@ class Hashes:
     """Hashes of any byte range of a buffer, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        size = max(SLICE_BYTES * 2, 1 << int(len(data)).bit_length())
+        size = max(SLICE_BYTES, 1 << int(len(data)).bit_length())
         power, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=self._sums[1:])
