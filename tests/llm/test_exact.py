@@ -3,9 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from tollgate.llm import jaccard
 from tollgate.llm import queries as Q
 from tollgate.llm.decontaminate import find_contamination
 from tollgate.llm.eliasfano import EliasFano
+from tollgate.llm.exchange import HASH_BITS, _pack, _unpack, add_up, received, send
 from tollgate.llm.nearest import nearest
 from tollgate.llm.tokenfiles import Encoder, TokenFile, _KnownUnits, write_token_files
-from tollgate.llm.wordhash import slices
+from tollgate.llm.wordhash import shingle_sets, slices
 from tollgate.operators.components import connected
 
 
@@ -180,3 +183,34 @@ def test_units_encode_like_whole_texts():
         whole = [encoder._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert lengths.tolist() == [len(x) for x in whole]
         assert ids.tolist() == [i for x in whole for i in x]
+
+
+@pytest.mark.parametrize(("most", "width"), [(0, 1), (255, 1), (256, 2), (2**32 - 1, 4), (2**32, 5), (2**63, 8)])
+def test_counts_are_sent_in_as_few_bytes_as_they_need(most, width):
+    numbers = np.array([0, most, most // 3], np.uint64)
+    sent = pa.scalar(_pack(numbers), pa.binary())
+    assert len(sent.as_py()) == 1 + 3 * width
+    assert _unpack(sent).tolist() == numbers.tolist()
+    assert len(_unpack(pa.scalar(_pack(numbers[:0]), pa.binary()))) == 0
+
+
+def test_counts_of_all_chunks_come_back():
+    rng, ranges = np.random.default_rng(5), 3
+    hashes = [np.unique(rng.integers(0, 1 << HASH_BITS, 500, np.uint64) >> np.uint64(49) << np.uint64(49)) for _ in range(4)]
+    counts = [rng.integers(0, 1 << 33, (2, len(h)), np.uint64) for h in hashes]
+    sent = pa.concat_tables(send(i, h, c, ranges) for i, (h, c) in enumerate(zip(hashes, counts, strict=True)))
+    sums = pa.concat_tables(add_up(sent.filter(pc.equal(sent["range"], i))) for i in range(ranges))
+    for i, h in enumerate(hashes):
+        want = [[sum(int(c[k][g == x].sum()) for g, c in zip(hashes, counts, strict=True)) for x in h] for k in range(2)]
+        assert received(sums.filter(pc.equal(sums["chunk"], i)), 2).tolist() == want
+
+
+def test_hashing_long_columns_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{k}" for k in range(2000)) for i in range(300)])
+    list(slices(texts))
+    tracemalloc.start()
+    for _, data, offsets in slices(texts):
+        shingle_sets(data, offsets, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
