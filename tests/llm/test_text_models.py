@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollgate.llm import queries as Q
+from tollgate.llm.domainscore import count_chunk
 from tollgate.llm.language import WordScores, fit_languages, identify_languages
 from tollgate.llm.pieces import Pieces, forward, read_pieces
 from tollgate.llm.tokencounts import TokenCounter, count_tokens
@@ -157,6 +159,16 @@ def test_domain_scores_prefer_what_reads_like_the_target(spark, sf01):
     assert mean[1] < mean[0]
 
 
+def test_counting_ngrams_takes_little_memory():
+    docs = pa.table({"text": [" ".join(f"w{i * k % 9973}" for k in range(2000)) for i in range(300)], "target": [i % 2 == 0 for i in range(300)], "chunk": [0] * 300})
+    count_chunk(docs, 4)
+    tracemalloc.start()
+    count_chunk(docs, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 72 * 300 * 2000  # bytes a word
+
+
 def test_domain_scores_count_every_word_and_pair_by_itself(spark):
     from tollgate.llm.domainscore import SMOOTHING, score_domain
 
