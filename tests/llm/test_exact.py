@@ -73,6 +73,21 @@ def test_near_duplicates(spark, monkeypatch, comparisons):
     assert seen and len(seen) == len({*seen}) and all(len(pair) == 2 for pair in seen)
 
 
+def test_near_copies_meet_once_a_passage(spark, monkeypatch):
+    """Copies have whole passages in common, but need no meeting at each shingle of them."""
+    keep, tables = jaccard.stored, {}
+
+    def record(df, name):
+        tables[name] = keep(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(jaccard, "stored", record)
+    rows = [(2 * i + j, " ".join([*(f"w{i}x{k}" for k in range(300)), f"end{j}"])) for i in range(20) for j in range(2)]
+    got = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert sorted(map(tuple, got.collect())) == _groups(rows, 4, 85)
+    assert tables["meetings"].count() == len(rows)
+
+
 @pytest.mark.parametrize("few", [0, 500])
 def test_components_of_long_paths_and_stars(spark, few):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
